@@ -197,3 +197,25 @@ SELECT sentiment, count(*) AS "rows", avg(chars) AS mean_chars, CAST(max(chars)
        avg(toks) AS mean_tokens, CAST(max(toks) AS BIGINT) AS max_tokens
 FROM k GROUP BY sentiment
 """
+
+
+def format_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of positive rows per film as a percentage, printed the way the
+    classic job printed accuracy (five characters, truncated)."""
+    from sentimill.functions.formatting import format_score as printed
+
+    rows = tables.reviews(spark, data_dir).select("film_id", "sentiment").where(
+        F.col("film_id").isNotNull() & F.col("sentiment").isin(list(ops.CLASSES))
+    )
+    per_film = rows.groupBy("film_id").agg(
+        (F.count_if(F.col("sentiment") == "positive") / F.count(F.lit(1)) * 100.0).alias("positive_pct")
+    )
+    return per_film.withColumn("result", printed("positive_pct"))
+
+
+FORMAT_SCORE_SQL = """
+WITH p AS (
+  SELECT film_id, CAST(count(*) FILTER (WHERE sentiment = 'positive') AS DOUBLE) / count(*) * 100 AS positive_pct
+  FROM reviews WHERE film_id IS NOT NULL AND sentiment IN ('positive', 'negative') GROUP BY film_id)
+SELECT film_id, positive_pct, substr(CAST(positive_pct AS VARCHAR), 1, 5) AS result FROM p
+"""

@@ -39,7 +39,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.idf_table(spark, fx.fit_idf(vectors.select("tf"), "tf"))
 
 
-def _idf_ctes(where: str = "TRUE") -> str:
+def idf_ctes(where: str = "TRUE") -> str:
     return f"""{EXPLODED_CTES},
 n AS (SELECT count(*) AS n FROM k WHERE {where}),
 d AS (SELECT bucket, count(DISTINCT rk) AS doc_freq FROM ex JOIN b USING (t) JOIN k USING (rk)
@@ -51,7 +51,7 @@ c AS (SELECT rk, ex.review_id, ex.ingested_at, bucket, CAST(count(*) AS DOUBLE)
       FROM ex JOIN b USING (t) GROUP BY rk, ex.review_id, ex.ingested_at, bucket)"""
 
 
-IDF_WEIGHTS_SQL = f"WITH {_idf_ctes()} SELECT bucket, doc_freq, idf FROM w"
+IDF_WEIGHTS_SQL = f"WITH {idf_ctes()} SELECT bucket, doc_freq, idf FROM w"
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TFIDF_SQL = f"""
-WITH {_idf_ctes()}
+WITH {idf_ctes()}
 SELECT review_id, ingested_at, bucket, count, count * idf AS tfidf FROM c JOIN w USING (bucket)
 """
 
@@ -103,7 +103,7 @@ def featurize_train_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURIZE_TRAIN_SCOPED_SQL = f"""
-WITH {_idf_ctes(split.side_sql('k.review_id') + " = 'train'")}
+WITH {idf_ctes(split.side_sql('k.review_id') + " = 'train'")}
 SELECT c.review_id, c.ingested_at, {split.side_sql('c.review_id')} AS side, bucket, count, count * idf AS tfidf
 FROM c JOIN w USING (bucket)
 """

@@ -31,14 +31,18 @@ class Word2VecSettings:
     max_iter: int = 1
     step_size: float = 0.025
     max_sentence_length: int = 1000
-    num_partitions: int = 1
+    # Training partitions; 0 means the session's default parallelism, so the
+    # fit spreads over the cluster instead of funnelling every sentence
+    # through one task.
+    num_partitions: int = 0
     seed: int = 11
 
-    def estimator(self, input_col: str, output_col: str) -> Word2Vec:
+    def estimator(self, input_col: str, output_col: str, default_partitions: int = 1) -> Word2Vec:
         return Word2Vec(
             vectorSize=self.vector_size, minCount=self.min_count, windowSize=self.window_size,
             maxIter=self.max_iter, stepSize=self.step_size, maxSentenceLength=self.max_sentence_length,
-            numPartitions=self.num_partitions, seed=self.seed, inputCol=input_col, outputCol=output_col,
+            numPartitions=self.num_partitions or default_partitions, seed=self.seed,
+            inputCol=input_col, outputCol=output_col,
         )
 
 
@@ -135,7 +139,8 @@ def fit_word_vectors(tokenized: DataFrame, tokens_col: str = "tokens",
     them (vocabulary x vector size floats); ``num_partitions`` trades vector
     quality for training parallelism.
     """
-    return settings.estimator(tokens_col, "__w2v").fit(tokenized.select(tokens_col))
+    parallelism = tokenized.sparkSession.sparkContext.defaultParallelism
+    return settings.estimator(tokens_col, "__w2v", parallelism).fit(tokenized.select(tokens_col))
 
 
 def word_vector_table(model) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,17 +44,24 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and stored tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    directory set at run time). Raises when neither is set: writing to a
-    machine-local temporary folder would break on a multi-node cluster.
+    directory set at run time). When neither is set, a local-mode session
+    gets a fresh temporary folder; any other session raises, because a
+    machine-local folder would break on a multi-node cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir "
-            "(for example with --conf spark.checkpoint.dir=<shared uri>)."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir "
+                "(for example with --conf spark.checkpoint.dir=<shared uri>)."
+            )
+        # Local mode runs on one machine, so a local folder is shared by
+        # every task; it becomes the session's checkpoint folder too.
+        root = tempfile.mkdtemp(prefix="sentimill-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
