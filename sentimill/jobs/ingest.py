@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from sentimill.session import work_dir
 from sentimill.sources import csv_lines, tables
-
-OUTPUT = ("file_name", "line_no", "review", "sentiment")
+from sentimill.sources.csv_lines import OUTPUT, ingest_deliveries
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,23 +29,6 @@ def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_deliveries(lines: DataFrame, raw_path: str, quarantine_path: str) -> None:
-    """Parse delivered files and store good records (as many fields as the
-    header) in the raw table and the others in quarantine.
-
-    Both tables are partitioned by file and written with dynamic partition
-    overwrite: loading a file again replaces only that file's partition
-    with the same rows, so re-ingesting changes nothing and other files are
-    untouched.
-    """
-    parsed = csv_lines.scan(lines, multiline=True)
-    good = parsed.where(F.col("n_fields") == F.col("expected_fields")).select(*OUTPUT)
-    bad = parsed.where(F.col("n_fields") != F.col("expected_fields")).select("file_name", "line_no", "n_fields")
-    for df, path in ((good, raw_path), (bad, quarantine_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("file_name").parquet(path))
-
-
 def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered export into the raw review table (twice, to show
     a repeated load changes nothing) and return the table."""

@@ -238,3 +238,12 @@ UNION ALL SELECT 'drop', 'rows', CAST(kept AS DOUBLE) FROM a
 UNION ALL SELECT 'balance', 'positive', CAST(pos AS DOUBLE) FROM a
 UNION ALL SELECT 'balance', 'negative', CAST(neg AS DOUBLE) FROM a
 """
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job from the raw corpus location: feature sets, saved
+    models, the comparison table and the run facts, all stored."""
+    from sentimill.plans.run import run
+
+    root = work_dir(spark, "end_to_end_run", data_dir)
+    return run(spark, tables.table_path(data_dir, "reviews"), f"{root}/data", f"{root}/models", f"{root}/results")
