@@ -11,6 +11,7 @@ from sentimill.jobs.sqltext import KEPT, KEPT_TOKENS_CTE
 from sentimill.jobs.terms import EXPLODED_CTES, kept_tokenized
 from sentimill.operators import features as fx
 from sentimill.operators import split
+from sentimill.session import work_dir
 from sentimill.sources import tables
 
 KEY = ("review_id", "ingested_at")
@@ -131,8 +132,13 @@ DOCUMENT_EMBEDDING_SQL = f"WITH {EMBEDDING_CTES} SELECT review_id, ingested_at,
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embeddings rescaled per dimension to [0, 1] over all kept rows."""
-    return fx.min_max_scale_arrays(document_embedding(spark, data_dir), "embedding", "scaled", KEY)
+    """Embeddings rescaled per dimension to [0, 1] over all kept rows.
+
+    The embeddings are written once to the shared folder and read back, so
+    fitting the ranges and scaling do not compute them twice."""
+    stored = work_dir(spark, "document_embedding", data_dir)
+    document_embedding(spark, data_dir).write.mode("overwrite").parquet(stored)
+    return fx.min_max_scale_arrays(spark.read.parquet(stored), "embedding", "scaled", KEY)
 
 
 MINMAX_SCALE_SQL = f"""

@@ -16,7 +16,7 @@ def kept_tokenized(spark: SparkSession, data_dir: str, extra: tuple[str, ...] =
     """Kept review rows (text and class present) with their reference tokens."""
     cols = ("review_id", "ingested_at", "sentiment", *extra)
     kept = kept_rows(tables.reviews(spark, data_dir).select(*dict.fromkeys(cols + ("review",))))
-    return kept.select(*cols, reference_tokens("review").alias("tokens"))
+    return tables.spread(kept).select(*cols, reference_tokens("review").alias("tokens"))
 
 
 # Kept rows with a row number (so repeats stay distinct), their exploded

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, StringIndexer, Word2Vec
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,27 +96,27 @@ def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str,
 
     Rows get a task-local id before their tokens are exploded; the word
     table is broadcast only when its row count is proven bounded; the
-    per-dimension sums are built-in ``sum`` aggregates, partially combined
-    inside each task, so the shuffle carries one partial vector per row.
+    vectors are summed per row by MLlib's ``Summarizer`` (one vector-valued
+    aggregate, partially combined inside each task), so the shuffle carries
+    one partial sum per row.
     """
     dim = vectors.agg(F.max(F.size(vector_col))).first()[0]
     if dim is None:
         raise ValueError("the word-vector table is empty")
+    zero = F.array_repeat(F.lit(0.0), dim)
     rows = tokenized.select(*keep, tokens_col).withColumn("__row", F.monotonically_increasing_id())
     exploded = rows.select("__row", *keep, F.explode_outer(tokens_col).alias("__token"))
     table = broadcast_if_bounded(
-        vectors.select(F.col(word_col).alias("__token"), F.col(vector_col).alias("__vec")), vectors_max_rows
+        vectors.select(F.col(word_col).alias("__token"), F.col(vector_col).cast("array<double>").alias("__vec")),
+        vectors_max_rows,
     )
     joined = exploded.join(table, "__token", "left")
     sums = joined.groupBy("__row").agg(
         *[F.first(c).alias(c) for c in keep],
         F.count("__token").alias("__n"),
-        *[F.sum(F.col("__vec")[i]).alias(f"__s{i}") for i in range(dim)],
+        Summarizer.sum(to_vector(F.coalesce(F.col("__vec"), zero))).alias("__sum"),
     )
-    mean = F.array(*[
-        F.when(F.col("__n") > 0, F.coalesce(F.col(f"__s{i}"), F.lit(0.0)) / F.col("__n")).otherwise(F.lit(0.0))
-        for i in range(dim)
-    ])
+    mean = F.when(F.col("__n") > 0, F.transform(to_array("__sum"), lambda x: x / F.col("__n"))).otherwise(zero)
     return sums.select(*keep, mean.alias(out))
 
 

@@ -22,6 +22,7 @@ from sentimill.operators import features as fx
 from sentimill.operators import split
 from sentimill.operators.corpus import CLASSES, kept_rows
 from sentimill.sources.sinks import write_partitioned
+from sentimill.sources.tables import spread
 
 FEATURE_SETS = ("hashed_tf", "tfidf", "word2vec")
 KEY = ("review_id", "ingested_at")
@@ -89,7 +90,7 @@ def write_token_table(reviews: DataFrame, out: str, text_col: str = "review", cl
                       extra: tuple[str, ...] = ()) -> tuple[str, list[str], PipelineModel]:
     """Keep complete rows, index the class, tokenize, and write the token
     table. Returns its path, the label order and the fitted label model."""
-    kept = kept_rows(reviews.select(*KEY, text_col, class_col, *extra), (text_col, class_col))
+    kept = spread(kept_rows(reviews.select(*KEY, text_col, class_col, *extra), (text_col, class_col)))
     indexer = fx.label_indexer(class_col, "label").fit(kept)
     tokenized = PipelineModel(text_stages(text_col, "tokens")).transform(indexer.transform(kept))
     path = f"{out}/tokens"

@@ -59,3 +59,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     ``max_rows`` rows; otherwise leave the join strategy to the planner
     (a shuffled sort-merge or hash join)."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster before heavy per-row work.
+
+    A small table stored as one Parquet row group is read by one task, so
+    tokenizing or exploding it would run on one core. When ``df`` has fewer
+    partitions than the session's default parallelism it is repartitioned
+    round-robin to that parallelism; a large input (many splits) is left
+    untouched, so at scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
