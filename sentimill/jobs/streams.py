@@ -3,8 +3,9 @@
 Each job reads its table as a file stream, runs the streaming query until
 all available input is processed (``availableNow``) and returns the stored
 result. The checkpoint and the output live under the shared folder and are
-keyed by the job and the input location, so a rerun resumes from the
-checkpoint: input already processed is neither skipped nor repeated.
+keyed by the job, the input location and the application, so a rerun in
+the same application resumes from the checkpoint: input already processed
+is neither skipped nor repeated.
 """
 
 from __future__ import annotations
@@ -20,8 +21,15 @@ from sentimill.sources.csv_lines import OUTPUT
 from sentimill.streaming import streams as st
 
 
+def _root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Checkpoint and output of one stream, per input and per application:
+    a rerun inside the application resumes from the checkpoint, a new
+    application starts a fresh stream."""
+    return work_dir(spark, job, data_dir, spark.sparkContext.applicationId)
+
+
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    root = work_dir(spark, job, data_dir)
+    root = _root(spark, job, data_dir)
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -82,7 +90,7 @@ def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files ingested as they land; malformed records quarantined."""
-    root = work_dir(spark, "stream_ingest_csv", data_dir)
+    root = _root(spark, "stream_ingest_csv", data_dir)
     raw, quarantine, cp = f"{root}/raw_reviews", f"{root}/quarantine", f"{root}/checkpoint"
     stream = st.read_table_stream(spark, tables.table_path(data_dir, "csv_lines"))
     _finish(st.ingest_files(stream, raw, quarantine, cp))

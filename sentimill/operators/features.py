@@ -89,13 +89,14 @@ def tfidf_entries(counts: DataFrame, weights: DataFrame, num_features: int = NUM
 
 def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str, ...],
                      tokens_col: str = "tokens", out: str = "embedding", word_col: str = "word",
-                     vector_col: str = "vector", vectors_max_rows: int = 2_000_000) -> DataFrame:
+                     vector_col: str = "vector", max_broadcast_bytes: int = 256 << 20) -> DataFrame:
     """Mean word vector of each row from a (word, vector) table, counting
     unknown tokens in the divisor; a row with no tokens or none known gets
     zeros. One output row per input row (a multiset stays a multiset).
 
     Rows get a task-local id before their tokens are exploded; the word
-    table is broadcast only when its row count is proven bounded; the
+    table is broadcast only when its row count proves it smaller than
+    ``max_broadcast_bytes`` (otherwise the join is shuffled); the
     vectors are summed per row by MLlib's ``Summarizer`` (one vector-valued
     aggregate, partially combined inside each task), so the shuffle carries
     one partial sum per row.
@@ -104,6 +105,9 @@ def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str,
     if dim is None:
         raise ValueError("the word-vector table is empty")
     zero = F.array_repeat(F.lit(0.0), dim)
+    # A row of the broadcast table is about one double per dimension plus
+    # the word; the row bound keeps the broadcast under max_broadcast_bytes.
+    vectors_max_rows = max(1, max_broadcast_bytes // (8 * dim + 64))
     rows = tokenized.select(*keep, tokens_col).withColumn("__row", F.monotonically_increasing_id())
     exploded = rows.select("__row", *keep, F.explode_outer(tokens_col).alias("__token"))
     table = broadcast_if_bounded(

@@ -56,7 +56,7 @@ def bucket_collisions(tokenized: DataFrame, num_features: int = 250, tokens_col:
 
 
 def oov_rate(tokenized: DataFrame, words: DataFrame, word_col: str = "word", class_col: str = "sentiment",
-             tokens_col: str = "tokens", words_max_rows: int = 5_000_000) -> DataFrame:
+             tokens_col: str = "tokens", words_max_rows: int = 1_000_000) -> DataFrame:
     """Per class value: token occurrences, occurrences found in ``words``,
     and the percentage not found (null when the class has no tokens).
 

@@ -40,7 +40,7 @@ OPEN_QUOTED = r'^"(?:[^"]|"")*+\z'
 
 OUTPUT = ("file_name", "line_no", "review", "sentiment")
 CHUNK_LINES = 1_000_000
-HEADER_MAX_FILES = 1_000_000
+HEADER_MAX_FILES = 200_000
 
 
 def raw_fields(record: Column) -> Column:

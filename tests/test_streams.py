@@ -29,3 +29,35 @@ def test_stream_score_once_per_review(spark, sf001):
     rows = streams.stream_score_incoming(spark, sf001).collect()
     ids = [r.review_id for r in rows]
     assert len(ids) == len(set(ids)) and ids
+
+
+def _land(spark, rows, schema, folder, name):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
+def test_restart_neither_loses_nor_doubles(spark, scratch):
+    import datetime as dt
+
+    from sentimill.streaming import streams as st
+
+    schema = "review_id long, film_id long, review string, submitted_at timestamp, received_at timestamp"
+    t0 = dt.datetime(2025, 1, 1)
+    # made-up reviews for the test; review 2 is delivered twice, once per file
+    first = [(1, 10, "great film", t0, t0), (2, None, "bad plot", t0, t0 + dt.timedelta(hours=1))]
+    second = [(2, None, "bad plot", t0, t0 + dt.timedelta(hours=1)), (3, 10, None, t0, t0 + dt.timedelta(days=2))]
+    land, out, cp = f"{scratch}/land", f"{scratch}/out", f"{scratch}/cp"
+    feats, fcp = f"{scratch}/feats", f"{scratch}/fcp"
+    _land(spark, first, schema, land, "part-a")
+    stream_schema = spark.read.parquet(f"{land}/part-a").schema
+    for _ in range(2):
+        st.reviews_per_film(spark.readStream.schema(stream_schema).parquet(land), out, cp).awaitTermination()
+        st.hashed_counts_incoming(spark.readStream.schema(stream_schema).parquet(land), feats, fcp).awaitTermination()
+    _land(spark, second, schema, land, "part-b")
+    st.reviews_per_film(spark.readStream.schema(stream_schema).parquet(f"{land}/*"), out, cp).awaitTermination()
+    st.hashed_counts_incoming(spark.readStream.schema(stream_schema).parquet(f"{land}/*"), feats, fcp).awaitTermination()
+    got = {r.film_id: r.reviews for r in spark.read.parquet(out).collect()}
+    assert got == {10: 2, None: 1}
+    ids = sorted({r.review_id for r in spark.read.parquet(feats).collect()})
+    assert ids == [1, 2]
+    per_review = spark.read.parquet(feats).groupBy("review_id").sum("count").collect()
+    assert sorted((r[0], r[1]) for r in per_review) == [(1, 2.0), (2, 2.0)]
