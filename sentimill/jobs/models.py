@@ -125,7 +125,11 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unpenalised fit (at most 100 iterations) on the train rows."""
     train = _hashed_rows(spark, data_dir).where(split.side("review_id") == "train").select("label", "features")
-    model = ev.logistic_regression().estimator.fit(train)
+    train = ev.training_layout(train, train.count()).persist()
+    try:
+        model = ev.logistic_regression().estimator.fit(train)
+    finally:
+        train.unpersist()
     return ev.coefficient_table(spark, model)
 
 

@@ -17,7 +17,7 @@ from sentimill.sources import tables
 
 
 def _per_row(spark: SparkSession, data_dir: str, fn) -> DataFrame:
-    df = tables.reviews(spark, data_dir)
+    df = tables.spread(tables.reviews(spark, data_dir).select("review_id", "ingested_at", "review"))
     return df.select("review_id", "ingested_at", fn(F.col("review")).alias("review"))
 
 
@@ -78,7 +78,7 @@ CLEAN_TEXT_SAFE_SQL = _per_row_sql(
 
 def _kept_tokens(spark: SparkSession, data_dir: str, tokens: Column, name: str) -> DataFrame:
     kept = kept_rows(tables.reviews(spark, data_dir).select("review_id", "ingested_at", "review", "sentiment"))
-    return kept.select("review_id", "ingested_at", tokens.alias(name))
+    return tables.spread(kept).select("review_id", "ingested_at", tokens.alias(name))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

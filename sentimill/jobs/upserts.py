@@ -19,7 +19,7 @@ from sentimill.sources import tables
 
 
 def apply_deliveries(spark: SparkSession, reviews: DataFrame, table_path: str,
-                     prepare: Callable[[DataFrame], DataFrame], n_batches: int = 3) -> None:
+                     prepare: Callable[[DataFrame], DataFrame], n_batches: int = 2) -> None:
     """Merge the corpus's delivery files into the keyed table in order of
     arrival, ``n_batches`` groups of files at a time, then apply the first
     group again: a late or repeated delivery must change nothing."""

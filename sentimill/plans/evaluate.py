@@ -12,6 +12,7 @@ and the accuracy row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -73,6 +74,19 @@ class TrainOutcome:
         return self.cv_model.bestModel
 
 
+# Rows per partition of a training set. Each optimizer iteration is one
+# pass over the cached rows; for a small set, many tiny partitions cost more
+# in task scheduling and tree-aggregation stages than in computing.
+TRAIN_ROWS_PER_PARTITION = 100_000
+
+
+def training_layout(df: DataFrame, n_rows: int, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> DataFrame:
+    """Coalesce (no shuffle) to about ``rows_per_partition`` rows per
+    partition, never adding partitions; large sets keep their layout."""
+    target = max(1, min(df.rdd.getNumPartitions(), math.ceil(n_rows / rows_per_partition)))
+    return df.coalesce(target)
+
+
 def with_side_and_fold(df: DataFrame, n_folds: int = 2, train_pct: int = 70) -> DataFrame:
     return df.withColumn("side", split.side("review_id", train_pct)).withColumn(
         "fold", split.fold("review_id", n_folds)
@@ -142,7 +156,7 @@ def train_evaluate(
     rows = with_side_and_fold(features.select("review_id", "label", "features"), n_folds, train_pct)
     counts = rows.agg(F.count_if(F.col("side") == "train").alias("tr"), F.count_if(F.col("side") == "test").alias("te")).first()
     train = rows.where(F.col("side") == "train").select("label", "features", "fold")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train, int(counts.tr)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv_model = tune(train, spec, n_folds, parallelism)
     finally:

@@ -205,3 +205,36 @@ def ingest_deliveries(lines: DataFrame, raw_path: str, quarantine_path: str) ->
     for df, path in ((good, raw_path), (bad, quarantine_path)):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("file_name").parquet(path))
+
+
+def read_line_table(spark, path: str) -> DataFrame:
+    """Text files under ``path`` as ``(file_name, line_no, line)``.
+
+    Files are read with Spark's splittable text source, so a large file is
+    read by many tasks. A line's number is the count of lines in the earlier
+    splits of its file plus its position in its own split: rows of one
+    split are read in order by one task and get consecutive
+    ``monotonically_increasing_id`` values, and the per-split counts are
+    summed by a window over the (few) splits of each file.
+    """
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("__path"),
+        F.input_file_block_start().alias("__block"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("__path", "__block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    per_file = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(per_file), F.lit(0)))
+    numbered = raw.join(splits.select("__path", "__block", "__first", "__before"), ["__path", "__block"])
+    return numbered.select(
+        F.element_at(F.split("__path", "/"), -1).alias("file_name"),
+        (F.col("__before") + F.col("__id") - F.col("__first") + 1).cast("int").alias("line_no"),
+        "line",
+    )
+
+
+def read_exports(spark, path: str, multiline: bool = True, columns: Sequence[str] = ("review", "sentiment")) -> DataFrame:
+    """Review export CSV files under ``path``, each read by its own header
+    names, with quoted newlines honoured when ``multiline``."""
+    return scan(read_line_table(spark, path), multiline, columns)

@@ -166,3 +166,29 @@ def test_ingest_is_idempotent(spark, sf001):
     assert sorted(tuple(r) for r in malformed) == sorted(
         (r[0], r[1], r[4], r[5]) for r in brute(_lines(duck(sf001)), True) if r[4] != r[5]
     )
+
+
+def test_line_table_round_trip(spark, sf001, scratch):
+    """Export files written from the line table read back line for line,
+    including with small splits (many tasks per file)."""
+    rows = _lines(duck(sf001))
+    files = {}
+    for f, no, line in rows:
+        files.setdefault(f, {})[no] = line
+    folder = f"{scratch}/exports"
+    import os
+
+    os.makedirs(folder)
+    for f, lines in files.items():
+        with open(os.path.join(folder, f), "w", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(lines[i] for i in range(1, len(lines) + 1)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = csv_lines.read_line_table(spark, folder)
+        assert got.rdd.getNumPartitions() > len(files)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+        parsed = csv_lines.read_exports(spark, folder).select(
+            "file_name", "line_no", "review", "sentiment", "n_fields", "expected_fields")
+        assert sorted((tuple(r) for r in parsed.collect()), key=repr) == brute(rows, True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
