@@ -219,3 +219,31 @@ WITH p AS (
   FROM reviews WHERE film_id IS NOT NULL AND sentiment IN ('positive', 'negative') GROUP BY film_id)
 SELECT film_id, positive_pct, substr(CAST(positive_pct AS VARCHAR), 1, 5) AS result FROM p
 """
+
+
+def rating_class_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: rows with a class of 'positive' or 'negative' and
+    a rating, and how many of them disagree (positive with rating 5 or
+    less, negative with rating 6 or more). A file with many disagreements
+    probably carries mislabelled or shifted columns."""
+    rows = tables.reviews(spark, data_dir).select("source_file", "sentiment", "rating").where(
+        F.col("sentiment").isin(list(ops.CLASSES)) & F.col("rating").isNotNull()
+    )
+    disagree = ((F.col("sentiment") == "positive") & (F.col("rating") <= 5)) | (
+        (F.col("sentiment") == "negative") & (F.col("rating") >= 6)
+    )
+    per_file = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rated"), F.count_if(disagree).alias("disagree")
+    )
+    return per_file.withColumn("disagree_pct", F.col("disagree") * 100.0 / F.col("rated"))
+
+
+RATING_CLASS_DISAGREEMENT_SQL = """
+SELECT source_file, count(*) AS rated,
+       count(*) FILTER (WHERE (sentiment = 'positive' AND rating <= 5) OR (sentiment = 'negative' AND rating >= 6))
+         AS disagree,
+       count(*) FILTER (WHERE (sentiment = 'positive' AND rating <= 5) OR (sentiment = 'negative' AND rating >= 6))
+         * 100.0::DOUBLE / count(*) AS disagree_pct
+FROM reviews WHERE sentiment IN ('positive', 'negative') AND rating IS NOT NULL
+GROUP BY source_file
+"""

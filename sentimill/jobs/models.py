@@ -25,6 +25,7 @@ from sentimill.plans.featurize import FEATURE_SETS, FeaturizeOutput, audit_facts
 from sentimill.session import work_dir
 from sentimill.sources import tables
 from sentimill.sources.sinks import read_partition, write_partitioned
+from sentimill.sources.tables import broadcast_if_bounded
 
 KEY = ("review_id", "ingested_at")
 _BUILT: dict = {}
@@ -179,6 +180,25 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def film_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the saved hashed-count model per film, to find
+    films whose reviews the classifier handles badly. Test rows are scored
+    where they lie and aggregated per film before meeting the catalogue."""
+    model = PipelineModel.load(hashed_training(spark, data_dir).model_path)
+    kept = kept_rows(tables.reviews(spark, data_dir).select(*KEY, "film_id", "sentiment", "review"))
+    test = kept.where((split.side("review_id") == "test") & F.col("film_id").isNotNull())
+    scored = ev.score_text(model, test, ("film_id", "sentiment"))
+    per_film = scored.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(F.col("predicted_sentiment") == F.col("sentiment")).alias("correct"),
+    )
+    films = broadcast_if_bounded(tables.films(spark, data_dir).select("film_id", "title"), 1_000_000)
+    joined = per_film.join(films, "film_id", "left")
+    return joined.select(
+        "film_id", "title", "n_test", "correct", (F.col("correct") / F.col("n_test") * 100.0).alias("accuracy_pct")
+    )
+
+
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the tuned classifier on each feature set."""
     def build():

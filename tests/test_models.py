@@ -142,3 +142,20 @@ def test_format_score_hand_cases(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(format_score("v")).collect()]
     assert got == ["66.66", "100.0", "50.0", "56.99", "0.0", "0.000", "57.14"]
+
+
+def test_rating_class_disagreement(spark, sf001):
+    assert_same(corpus.rating_class_disagreement(spark, sf001), corpus.RATING_CLASS_DISAGREEMENT_SQL, sf001)
+
+
+def test_film_accuracy_adds_up(spark, sf001):
+    rows = models.film_accuracy(spark, sf001).collect()
+    wrong = models.misclassified_reviews(spark, sf001).collect()
+    test = duck(sf001).execute(
+        "SELECT count(*) FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL AND film_id IS NOT NULL "
+        "AND ('0x' || substr(md5('11:' || CAST(review_id AS VARCHAR)), 1, 8))::BIGINT % 100 >= 70").fetchall()[0][0]
+    assert sum(r.n_test for r in rows) == test
+    wrong_ids = {(r.review_id, r.ingested_at) for r in wrong}
+    assert sum(r.n_test - r.correct for r in rows) <= len(wrong)
+    assert all(0 <= r.accuracy_pct <= 100 for r in rows)
+    assert wrong_ids
