@@ -28,7 +28,7 @@ def plain_decimal(c: Column) -> Column:
 
 
 def format_score(c: Column | str, width: int = 5) -> Column:
-    """A percentage as the classic job printed it: the shortest decimal text,
+    """A percentage as accuracy is printed: the shortest decimal text,
     cut (not rounded) to ``width`` characters. 66.666... gives ``66.66``."""
     c = F.col(c) if isinstance(c, str) else c
     return F.substring(plain_decimal(c), 1, width)

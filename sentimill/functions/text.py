@@ -2,7 +2,7 @@
 
 Two cleaning modes exist:
 
-* the *reference* mode (``clean_text``) reproduces the classic job exactly:
+* the *standard* mode (``clean_text``), which every feature set and model uses:
   greedy removal of self-closing markup per line, ASCII letters and spaces
   only, single spaces, lower case. It glues words that were separated by
   markup, newlines or punctuation and drops accented letters; feature sets
@@ -47,7 +47,7 @@ STOP_WORDS: tuple[str, ...] = (
     "who's", "why's", "would",
 )
 
-# Patterns of the reference cleaning. A line ends at \n or \r, so the markup
+# Patterns of the standard cleaning. A line ends at \n or \r, so the markup
 # pattern may not cross either; it is greedy within the line.
 SELF_CLOSING_MARKUP = r"<[^\n\r]*/>"
 NOT_ASCII_LETTER_OR_SPACE = r"[^A-Za-z ]+"
@@ -55,7 +55,7 @@ SPACE_RUN = r" {2,}"
 # Patterns of the safe cleaning.
 TAG = r"</?[A-Za-z!][^>]*>"
 NOT_LETTER_RUN = r"[^\p{L}]+"
-# The reference tokenizer splits at non-word characters.
+# The standard tokenizer splits at non-word characters.
 NON_WORD = r"\W"
 
 
@@ -91,7 +91,7 @@ def lowercase(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Reference cleaning: strip markup, keep letters, collapse spaces,
+    """Standard cleaning: strip markup, keep letters, collapse spaces,
     lower case, in that order."""
     return lowercase(collapse_spaces(keep_letters(strip_markup(c))))
 
@@ -126,8 +126,8 @@ def split_spaces(c: Column | str) -> Column:
     return F.filter(F.split(_col(c), " "), lambda t: t != "")
 
 
-def reference_tokens(c: Column | str, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
-    """Tokens of raw text in the reference mode: clean, split at spaces,
+def standard_tokens(c: Column | str, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
+    """Tokens of raw text in the standard mode: clean, split at spaces,
     drop empty pieces and stop words, keeping order and repeats."""
     words = [w.lower() for w in stop_words]
     return F.filter(F.split(clean_text(c), " "), lambda t: (t != "") & ~t.isin(words))

@@ -201,7 +201,7 @@ FROM k GROUP BY sentiment
 
 def format_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of positive rows per film as a percentage, printed the way the
-    classic job printed accuracy (five characters, truncated)."""
+    accuracy is printed (five characters, truncated)."""
     from sentimill.functions.formatting import format_score as printed
 
     rows = tables.reviews(spark, data_dir).select("film_id", "sentiment").where(

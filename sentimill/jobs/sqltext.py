@@ -11,7 +11,7 @@ STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_W
 
 
 def clean_sql(col: str) -> str:
-    """The reference cleaning of ``col`` in DuckDB."""
+    """The standard cleaning of ``col`` in DuckDB."""
     stripped = f"regexp_replace({col}, '<[^\\n\\r]*/>', '', 'g')"
     letters = f"regexp_replace({stripped}, '[^A-Za-z ]+', '', 'g')"
     spaces = f"regexp_replace({letters}, ' {{2,}}', ' ', 'g')"

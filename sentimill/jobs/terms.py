@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.functions.text import reference_tokens
+from sentimill.functions.text import standard_tokens
 from sentimill.jobs.sqltext import KEPT_TOKENS_CTE, bucket_sql
 from sentimill.operators import terms as ops
 from sentimill.operators.corpus import kept_rows
@@ -13,10 +13,10 @@ from sentimill.sources import tables
 
 
 def kept_tokenized(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Kept review rows (text and class present) with their reference tokens."""
+    """Kept review rows (text and class present) with their standard tokens."""
     cols = ("review_id", "ingested_at", "sentiment", *extra)
     kept = kept_rows(tables.reviews(spark, data_dir).select(*dict.fromkeys(cols + ("review",))))
-    return tables.spread(kept).select(*cols, reference_tokens("review").alias("tokens"))
+    return tables.spread(kept).select(*cols, standard_tokens("review").alias("tokens"))
 
 
 # Kept rows with a row number (so repeats stay distinct), their exploded

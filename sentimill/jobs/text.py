@@ -58,7 +58,7 @@ LOWERCASE_TEXT_SQL = _per_row_sql("lower(review)")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference cleaning: markup, letters, spaces, lower case."""
+    """The standard cleaning: markup, letters, spaces, lower case."""
     return _per_row(spark, data_dir, T.clean_text)
 
 
@@ -82,7 +82,7 @@ def _kept_tokens(spark: SparkSession, data_dir: str, tokens: Column, name: str)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned text split at non-word characters (the reference tokenizer)."""
+    """Cleaned text split at non-word characters (the standard tokenizer)."""
     return _kept_tokens(spark, data_dir, T.tokenize(T.clean_text("review")), "words")
 
 

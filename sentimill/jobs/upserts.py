@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.functions.text import reference_tokens
+from sentimill.functions.text import standard_tokens
 from sentimill.functions.vectors import vector_entries
 from sentimill.jobs.sqltext import KEPT, bucket_sql, tokens_sql
 from sentimill.operators import features as fx
@@ -49,7 +49,7 @@ def featurize_delivery(delivery: DataFrame) -> DataFrame:
     complete = F.col("review").isNotNull() & F.col("sentiment").isNotNull()
     rows = delivery.select(
         "review_id", "ingested_at", "sentiment", complete.alias("complete"),
-        F.coalesce(reference_tokens("review"), F.array().cast("array<string>")).alias("tokens"),
+        F.coalesce(standard_tokens("review"), F.array().cast("array<string>")).alias("tokens"),
     )
     return fx.hashing_tf("tokens", "features").transform(rows).drop("tokens")
 

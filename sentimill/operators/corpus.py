@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sentimill.sources.tables import broadcast_if_bounded
 
-# The two class values the reference job counts and trains on.
+# The two class values that are counted and trained on.
 CLASSES = ("positive", "negative")
 
 

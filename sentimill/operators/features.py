@@ -24,7 +24,7 @@ NUM_FEATURES = 250
 
 @dataclass(frozen=True)
 class Word2VecSettings:
-    """Skip-gram settings; the defaults are the classic job's."""
+    """Skip-gram settings: 250 dimensions, minimum count 5, window 5, one pass."""
 
     vector_size: int = 250
     min_count: int = 5

@@ -1,6 +1,6 @@
 """Prepare and featurize a labelled corpus into stored feature sets.
 
-Flow: kept rows -> label index -> reference tokens, written once as a token
+Flow: kept rows -> label index -> standard tokens, written once as a token
 table in the shared folder (this cuts the lineage and lets the three feature
 sets and any later statistics reuse the tokens) -> for each feature set, fit
 its stages on the token table, write the set as Parquet partitioned by label
@@ -27,7 +27,7 @@ from sentimill.sources.tables import spread
 FEATURE_SETS = ("hashed_tf", "tfidf", "word2vec")
 KEY = ("review_id", "ingested_at")
 
-# The reference cleaning as one Spark SQL expression for a SQLTransformer, so
+# The standard cleaning as one Spark SQL expression for a SQLTransformer, so
 # that a saved model carries its own cleaning. The newline and carriage
 # return inside the character class are literal characters.
 # A null text gives no words (never null), because the stop-word stage
@@ -40,7 +40,7 @@ _WORDS_SQL = (
 
 
 def text_stages(text_col: str = "review", tokens_col: str = "tokens", words_col: str = "words") -> list:
-    """Transformers from raw text to reference tokens: clean and split into
+    """Transformers from raw text to standard tokens: clean and split into
     ``words`` (SQLTransformer), then drop stop words into ``tokens``
     (StopWordsRemover)."""
     sql = SQLTransformer(statement=f"SELECT *, {_WORDS_SQL.format(c=text_col)} AS {words_col} FROM __THIS__")
@@ -61,7 +61,7 @@ class FeaturizeOutput:
 
 
 def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "sentiment") -> DataFrame:
-    """The facts the classic job logged, as ``(stage, metric, value)`` rows
+    """The run facts, as ``(stage, metric, value)`` rows
     from one scan: rows read, nulls and null percent of the text and class
     columns (only when present), rows kept, and the two class sizes."""
     kept = F.col(text_col).isNotNull() & F.col(class_col).isNotNull()
@@ -110,7 +110,7 @@ def featurize(
     """Build the requested feature sets from raw reviews and store them.
 
     ``fit_scope="all"`` fits IDF, word vectors and the scaler on every kept
-    row, as the classic job did; ``"train"`` fits them on the train side of
+    row (the default); ``"train"`` fits them on the train side of
     the review-id split only, so held-out rows never shape the features.
     Each stored set holds ``review_id, ingested_at, sentiment, features``
     (plus ``rawfeatures`` for TF-IDF) under ``label=<value>`` folders.

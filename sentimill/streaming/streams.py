@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sentimill.functions.text import reference_tokens
+from sentimill.functions.text import standard_tokens
 from sentimill.operators import features as fx
 from sentimill.operators.corpus import CLASSES, utc_date
 from sentimill.operators.upsert import merge_latest
@@ -118,7 +118,7 @@ def hashed_counts_incoming(stream: DataFrame, table_path: str, checkpoint: str,
     once = deduplicated(stream, delay=delay).where(F.col("review").isNotNull())
 
     def featurize(batch: DataFrame) -> DataFrame:
-        tokenized = batch.select("review_id", reference_tokens("review").alias("tokens"))
+        tokenized = batch.select("review_id", standard_tokens("review").alias("tokens"))
         return fx.hashed_counts(tokenized, ("review_id",))
 
     writer = once.writeStream.foreachBatch(_append_by_batch(table_path, featurize))

@@ -24,7 +24,7 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
-# (raw, after the reference cleaning, reference tokens, safe cleaning)
+# (raw, after the standard cleaning, standard tokens, safe cleaning)
 HAND_CASES = [
     ("Great film!<br /><br />Loved it.", "great filmloved it", ["great", "filmloved"], "great film loved it"),
     ("Start.<br />Lost middle.<br />End.", "startend", ["startend"], "start lost middle end"),
@@ -45,7 +45,7 @@ def test_hand_cases(spark):
     df = spark.createDataFrame([(c[0],) for c in HAND_CASES] + [(None,)], "review string")
     out = df.select(
         T.clean_text("review").alias("clean"),
-        T.reference_tokens("review").alias("tokens"),
+        T.standard_tokens("review").alias("tokens"),
         T.clean_text_safe("review").alias("safe"),
         T.clean_text(T.clean_text("review")).alias("twice"),
     ).collect()
@@ -68,10 +68,10 @@ def test_stop_words_keep_order_and_repeats(spark):
     assert df.select(T.remove_stop_words("t")).first()[0] == ["good", "good", "dont"]
 
 
-def test_reference_tokens_match_stepwise(spark, sf001):
+def test_standard_tokens_match_stepwise(spark, sf001):
     from sentimill.sources.tables import reviews
 
     df = reviews(spark, sf001).where(F.col("review").isNotNull())
-    a = df.select(T.reference_tokens("review").alias("t"))
+    a = df.select(T.standard_tokens("review").alias("t"))
     b = df.select(T.remove_stop_words(T.tokenize(T.clean_text("review"))).alias("t"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
