@@ -38,3 +38,26 @@ def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_deliveries(lines, raw, quarantine)
     ingest_deliveries(lines, raw, quarantine)
     return spark.read.parquet(raw).select(*OUTPUT)
+
+
+# Field values of a line in DuckDB: the same field grammar as the Spark
+# parser (comma separated, a field opening with a quote runs to the next lone
+# quote, doubled quotes are one quote, empty values are null).
+_FIELDS_SQL = (
+    "list_transform(regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"?[^,]*|[^,]*)', 1), lambda f: "
+    "nullif(CASE WHEN starts_with(f, '\"') THEN "
+    "replace(regexp_extract(f, '^\"((?:[^\"]|\"\")*)\"?([^,]*)$', 1), '\"\"', '\"') || "
+    "regexp_extract(f, '^\"((?:[^\"]|\"\")*)\"?([^,]*)$', 2) ELSE f END, ''))"
+)
+
+CSV_SCAN_SQL = f"""
+WITH parsed AS (SELECT file_name, line_no, line, {_FIELDS_SQL} AS vals FROM csv_lines),
+h AS (SELECT file_name, vals AS header FROM parsed WHERE line_no = 1)
+SELECT r.file_name, CAST(r.line_no AS INTEGER) AS line_no,
+       CASE WHEN coalesce(list_position(h.header, 'review'), 0) > 0 THEN r.vals[list_position(h.header, 'review')] END
+         AS review,
+       CASE WHEN coalesce(list_position(h.header, 'sentiment'), 0) > 0 THEN r.vals[list_position(h.header, 'sentiment')] END
+         AS sentiment
+FROM parsed r JOIN h USING (file_name)
+WHERE r.line_no > 1 AND r.line <> ''
+"""

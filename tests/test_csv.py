@@ -192,3 +192,11 @@ def test_line_table_round_trip(spark, sf001, scratch):
         assert sorted((tuple(r) for r in parsed.collect()), key=repr) == brute(rows, True)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_csv_scan_matches_sql(spark, request, which):
+    from oracle import assert_same
+
+    data_dir = request.getfixturevalue(which)
+    assert_same(ingest.csv_scan(spark, data_dir), ingest.CSV_SCAN_SQL, data_dir)
