@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -193,19 +194,27 @@ def compare_feature_sets(
     specs: Sequence[ClassifierSpec] | None = None,
     featurizer_paths: dict[str, str] | None = None,
     labels: list[str] | None = None,
+    concurrency: int = 3,
 ) -> tuple[DataFrame, list[TrainOutcome]]:
     """Run ``train_evaluate`` for every stored feature set and classifier
-    and return the comparison table. Classifiers run in turn; each fit is a
-    distributed job and the folds of one grid run concurrently."""
+    and return the comparison table.
+
+    The (set, classifier) runs are independent, so up to ``concurrency`` of
+    them are submitted from driver threads at once; every fit is still a
+    distributed job, and the scheduler interleaves their stages so small
+    iterations of one run fill the gaps of another. Results keep the order
+    of ``set_paths`` and ``specs``.
+    """
     specs = list(specs or [logistic_regression()])
-    outcomes = []
-    for name, path in set_paths.items():
-        feats = spark.read.parquet(path)
-        for spec in specs:
-            outcomes.append(
-                train_evaluate(spark, feats, name, spec, model_root,
-                               (featurizer_paths or {}).get(name), labels)
-            )
+    runs = [(name, path, spec) for name, path in set_paths.items() for spec in specs]
+
+    def one(run):
+        name, path, spec = run
+        return train_evaluate(spark, spark.read.parquet(path), name, spec, model_root,
+                              (featurizer_paths or {}).get(name), labels)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(runs)))) as pool:
+        outcomes = list(pool.map(one, runs))
     return result_table(spark, outcomes), outcomes
 
 

@@ -87,15 +87,15 @@ def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "
 
 
 def write_token_table(reviews: DataFrame, out: str, text_col: str = "review", class_col: str = "sentiment",
-                      extra: tuple[str, ...] = ()) -> tuple[str, list[str], PipelineModel]:
-    """Keep complete rows, index the class, tokenize, and write the token
-    table. Returns its path, the label order and the fitted label model."""
+                      extra: tuple[str, ...] = ()) -> str:
+    """Keep complete rows, tokenize them and write the token table
+    ``(review_id, ingested_at, <class>, tokens, ...)``; returns its path.
+    The raw text is read once, here."""
     kept = spread(kept_rows(reviews.select(*KEY, text_col, class_col, *extra), (text_col, class_col)))
-    indexer = fx.label_indexer(class_col, "label").fit(kept)
-    tokenized = PipelineModel(text_stages(text_col, "tokens")).transform(indexer.transform(kept))
+    tokenized = PipelineModel(text_stages(text_col, "tokens")).transform(kept)
     path = f"{out}/tokens"
     tokenized.drop(text_col, "words").write.mode("overwrite").parquet(path)
-    return path, list(indexer.labels), indexer
+    return path
 
 
 def featurize(
@@ -118,12 +118,16 @@ def featurize(
     if fit_scope not in ("all", "train"):
         raise ValueError(f"fit_scope must be 'all' or 'train', not {fit_scope!r}")
     result = FeaturizeOutput(root=out, tokens_path="")
-    tokens_path, labels, indexer = write_token_table(reviews, out)
-    result.tokens_path, result.labels = tokens_path, labels
+    tokens_path = write_token_table(reviews, out)
+    stored = spark.read.parquet(tokens_path)
+    # The label order is fitted on the stored class column (a narrow
+    # columnar read), not on the raw text a second time.
+    indexer = fx.label_indexer("sentiment", "label").fit(stored.select("sentiment"))
+    result.tokens_path, result.labels = tokens_path, list(indexer.labels)
     result.label_model_path = f"{out}/models/label_index"
     indexer.write().overwrite().save(result.label_model_path)
 
-    tokens = spark.read.parquet(tokens_path)
+    tokens = indexer.transform(stored)
     fit_rows = tokens if fit_scope == "all" else tokens.where(split.side("review_id") == "train")
     base = list(KEY) + ["sentiment", "label"]
     for name in sets:
