@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-__all__ = ["vector_entries", "token_bucket", "to_array", "to_vector", "array_max"]
+__all__ = ["vector_entries", "token_bucket", "to_array", "to_vector"]
 
 
 def to_array(c: Column | str) -> Column:
@@ -22,10 +22,6 @@ def to_vector(c: Column | str) -> Column:
     return array_to_vector(F.col(c) if isinstance(c, str) else c)
 
 
-def array_max(c: Column) -> Column:
-    return F.array_max(c)
-
-
 def vector_entries(df: DataFrame, vec_col: str, keep: Sequence[str] = (), index: str = "bucket",
                    value: str = "count") -> DataFrame:
     """One row per non-zero entry of a vector column: ``keep`` columns plus

@@ -32,9 +32,6 @@ from sentimill.operators.metrics import accuracy
 from sentimill.plans.featurize import label_decoder
 
 KEY = ("review_id", "ingested_at")
-RESULT_SCHEMA = (
-    "feature_set string, classifier string, n_train bigint, n_test bigint, accuracy_pct double, result string"
-)
 
 
 @dataclass

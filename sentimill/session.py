@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -87,12 +86,3 @@ def work_dir(spark: SparkSession, job: str, *parts: str, unique: bool = False) -
     if unique:
         path = f"{path}/{uuid.uuid4().hex[:12]}"
     return path
-
-
-def local_path(uri: str) -> str | None:
-    """The local path of a ``file:`` or plain path URI, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri if os.path.isabs(uri) else None

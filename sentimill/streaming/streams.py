@@ -39,11 +39,11 @@ DEDUP_DELAY = "30 days"
 def _stream_source_path(spark: SparkSession, path: str) -> str:
     """File streams watch folders; a single file is watched through a glob
     that matches only its own name."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return f"{hpath.getParent().toString()}/{{{hpath.getName()}}}"
+    path = path.rstrip("/")
+    files = spark.read.parquet(path).inputFiles()
+    if files == [f for f in files if f.endswith(path)] and len(files) == 1:
+        parent, name = path.rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
     return path
 
 
