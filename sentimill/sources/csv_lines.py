@@ -207,17 +207,18 @@ def ingest_deliveries(lines: DataFrame, raw_path: str, quarantine_path: str) ->
            .partitionBy("file_name").parquet(path))
 
 
-def read_line_table(spark, path: str) -> DataFrame:
-    """Text files under ``path`` as ``(file_name, line_no, line)``.
-
-    Files are read with Spark's splittable text source, so a large file is
-    read by many tasks. A line's number is the count of lines in the earlier
-    splits of its file plus its position in its own split: rows of one
-    split are read in order by one task and get consecutive
-    ``monotonically_increasing_id`` values, and the per-split counts are
-    summed by a window over the (few) splits of each file.
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of a DataFrame read by Spark's text source (column
+    ``value``), giving ``(file_name, line_no, line)``.
+
+    The text source splits large files, so one file is read by many tasks.
+    A line's number is the count of lines in the earlier splits of its file
+    plus its position in its own split: rows of one split are read in order
+    by one task and get consecutive ``monotonically_increasing_id`` values,
+    and the per-split counts are summed by a window over the (few) splits of
+    each file.
     """
-    raw = spark.read.text(path).select(
+    raw = text.select(
         F.input_file_name().alias("__path"),
         F.input_file_block_start().alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
@@ -234,6 +235,11 @@ def read_line_table(spark, path: str) -> DataFrame:
     )
 
 
+def read_line_table(spark, path: str) -> DataFrame:
+    """Text files under ``path`` as ``(file_name, line_no, line)``."""
+    return number_lines(spark.read.text(path))
+
+
 def read_exports(spark, path: str, multiline: bool = True, columns: Sequence[str] = ("review", "sentiment")) -> DataFrame:
     """Review export CSV files under ``path``, each read by its own header
     names, with quoted newlines honoured when ``multiline``."""

@@ -30,7 +30,7 @@ from sentimill.functions.text import standard_tokens
 from sentimill.operators import features as fx
 from sentimill.operators.corpus import CLASSES, utc_date
 from sentimill.operators.upsert import merge_latest
-from sentimill.sources.csv_lines import ingest_deliveries
+from sentimill.sources.csv_lines import ingest_deliveries, number_lines
 from sentimill.plans.evaluate import score_text
 
 DEDUP_DELAY = "30 days"
@@ -57,17 +57,6 @@ def read_table_stream(spark: SparkSession, path: str, schema=None, max_files_per
     return reader.parquet(_stream_source_path(spark, path))
 
 
-def read_text_files_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing folder of export files as ``(file_name, line_no, line)``.
-    Each file is read whole (``wholetext``) so its lines arrive together and
-    keep their numbers."""
-    files = spark.readStream.option("wholetext", True).text(folder).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
-    )
-    lines = files.select("file_name", F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def _run(writer, trigger_once: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -186,3 +175,18 @@ def ingest_files(stream: DataFrame, raw_path: str, quarantine_path: str, checkpo
     writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
+
+def ingest_landing_folder(spark: SparkSession, folder: str, raw_path: str, quarantine_path: str,
+                          checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Ingest export CSV files as they land in ``folder``.
+
+    The file source hands every new file to exactly one micro-batch (files
+    are never split across batches), and the text source splits large files
+    over many tasks; each micro-batch numbers its lines with
+    ``number_lines`` and is parsed and stored like a batch delivery.
+    """
+    def ingest(batch: DataFrame, _batch_id: int) -> None:
+        ingest_deliveries(number_lines(batch), raw_path, quarantine_path)
+
+    writer = spark.readStream.text(folder).writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger_once)

@@ -61,3 +61,26 @@ def test_restart_neither_loses_nor_doubles(spark, scratch):
     assert ids == [1, 2]
     per_review = spark.read.parquet(feats).groupBy("review_id").sum("count").collect()
     assert sorted((r[0], r[1]) for r in per_review) == [(1, 2.0), (2, 2.0)]
+
+
+def test_landing_folder_ingest(spark, scratch):
+    import os
+
+    from sentimill.streaming import streams as st
+
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    # made-up export files for the test; the second lands after the first run
+    with open(f"{land}/a.csv", "w") as fh:
+        fh.write('review,sentiment\n"two\nlines",positive\nshort\n')
+    raw, bad, cp = f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/cp"
+    st.ingest_landing_folder(spark, land, raw, bad, cp).awaitTermination()
+    with open(f"{land}/b.csv", "w") as fh:
+        fh.write('sentiment,review\nnegative,"dull, long"\n')
+    st.ingest_landing_folder(spark, land, raw, bad, cp).awaitTermination()
+    st.ingest_landing_folder(spark, land, raw, bad, cp).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(raw).select("file_name", "line_no", "review", "sentiment").collect())
+    assert got == [("a.csv", 2, "two\nlines", "positive"), ("b.csv", 2, "dull, long", "negative")]
+    assert [tuple(r) for r in spark.read.parquet(bad).select("file_name", "line_no", "n_fields").collect()] == [
+        ("a.csv", 4, 1)
+    ]
