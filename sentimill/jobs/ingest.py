@@ -30,13 +30,12 @@ def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivered export into the raw review table (twice, to show
-    a repeated load changes nothing) and return the table."""
+    """Load every delivered export into the raw review table (malformed
+    records go to quarantine) and return the table. Loading a file again
+    replaces its own partition with the same rows."""
     root = work_dir(spark, "ingest_csv_deliveries", data_dir)
     raw, quarantine = f"{root}/raw_reviews", f"{root}/quarantine"
-    lines = tables.csv_lines(spark, data_dir)
-    ingest_deliveries(lines, raw, quarantine)
-    ingest_deliveries(lines, raw, quarantine)
+    ingest_deliveries(tables.csv_lines(spark, data_dir), raw, quarantine)
     return spark.read.parquet(raw).select(*OUTPUT)
 
 

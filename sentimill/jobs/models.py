@@ -24,7 +24,7 @@ from sentimill.plans import evaluate as ev
 from sentimill.plans.featurize import FEATURE_SETS, FeaturizeOutput, audit_facts, featurize
 from sentimill.session import work_dir
 from sentimill.sources import tables
-from sentimill.sources.sinks import read_partition, write_partitioned
+from sentimill.sources.sinks import read_partition, write_and_verify
 from sentimill.sources.tables import broadcast_if_bounded
 
 KEY = ("review_id", "ingested_at")
@@ -90,12 +90,12 @@ def w2v_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_feature_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the hashed-count set partitioned by label twice (the second
-    write replaces the first) and count the rows read back per label."""
+    """Write the hashed-count set partitioned by label (replacing earlier
+    output), read it back and check the rows per label against the source;
+    returns the read-back counts."""
     rows = _hashed_rows(spark, data_dir).select(*KEY, "label", "features")
     target = work_dir(spark, "partitioned_feature_write", data_dir)
-    write_partitioned(rows, target, "label")
-    write_partitioned(rows, target, "label")
+    write_and_verify(rows, target, "label")
     return spark.read.parquet(target).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -21,11 +21,11 @@ from sentimill.sources import tables
 def apply_deliveries(spark: SparkSession, reviews: DataFrame, table_path: str,
                      prepare: Callable[[DataFrame], DataFrame], n_batches: int = 2) -> None:
     """Merge the corpus's delivery files into the keyed table in order of
-    arrival, ``n_batches`` groups of files at a time, then apply the first
-    group again: a late or repeated delivery must change nothing."""
+    arrival, ``n_batches`` groups of files at a time. Merging is idempotent
+    and order-independent, so a late, repeated or re-run group changes
+    nothing."""
     numbered = reviews.join(delivery_batches(reviews, n_batches), "source_file")
-    order = list(range(n_batches)) + [0]
-    for b in order:
+    for b in range(n_batches):
         merge_latest(spark, table_path, prepare(numbered.where(F.col("batch") == b).drop("batch")))
 
 

@@ -16,6 +16,21 @@ def write_partitioned(df: DataFrame, path: str, by: str = "label") -> None:
     df.write.mode("overwrite").partitionBy(by).parquet(path)
 
 
+def write_and_verify(df: DataFrame, path: str, by: str = "label") -> DataFrame:
+    """Write ``df`` partitioned by ``by`` (replacing ``path``), read it back
+    and check the rows per partition value against the source; returns the
+    read-back counts ``(by, rows)``. Raises when any count differs."""
+    write_partitioned(df, path, by)
+    back = df.sparkSession.read.parquet(path).groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
+    source = df.groupBy(by).agg(F.count(F.lit(1)).alias("__source"))
+    diff = back.join(source, by, "full_outer").where(
+        F.coalesce(F.col("rows"), F.lit(0)) != F.coalesce(F.col("__source"), F.lit(0))
+    )
+    if diff.limit(1).count():
+        raise RuntimeError(f"rows read back from {path} differ from the source: {diff.limit(5).collect()}")
+    return back
+
+
 def read_partition(spark: SparkSession, path: str, by: str, value) -> DataFrame:
     """Rows of one partition value. The equality on the partition column is
     resolved by partition pruning: only that folder is listed and read."""

@@ -159,6 +159,7 @@ def test_random_lines_across_chunks(spark):
 
 
 def test_ingest_is_idempotent(spark, sf001):
+    ingest.ingest_csv_deliveries(spark, sf001).collect()
     first = sorted(tuple(r) for r in ingest.ingest_csv_deliveries(spark, sf001).collect())
     expected = [r[:4] for r in brute(_lines(duck(sf001)), True) if r[4] == r[5]]
     assert first == sorted(expected)

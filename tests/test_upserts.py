@@ -14,6 +14,21 @@ def test_incremental_featurize(spark, sf001):
     assert_same(upserts.incremental_featurize(spark, sf001), upserts.INCREMENTAL_FEATURIZE_SQL, sf001)
 
 
+def test_deliveries_in_any_order_or_twice(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from sentimill.operators.upsert import merge_latest
+    from sentimill.sources import tables
+
+    reviews = tables.reviews(spark, sf001)
+    late_first = reviews.where(F.dayofmonth("ingested_at") > 15)
+    early = reviews.where(F.dayofmonth("ingested_at") <= 15)
+    path = f"{scratch}/corpus"
+    for batch in (late_first, early, late_first, early):
+        merge_latest(spark, path, batch.select(*tables.REVIEW_COLUMNS))
+    assert_same(spark.read.parquet(path).select(*tables.REVIEW_COLUMNS), upserts.CORPUS_UPSERT_SQL, sf001)
+
+
 def test_merge_order_and_repeats(spark, scratch):
     from sentimill.operators.upsert import merge_latest
 
