@@ -58,6 +58,7 @@ class FeaturizeOutput:
     featurizer_paths: dict[str, str] = field(default_factory=dict)
     labels: list[str] = field(default_factory=list)
     label_model_path: str = ""
+    audit_path: str = ""
 
 
 def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "sentiment") -> DataFrame:
@@ -113,11 +114,14 @@ def featurize(
     row (the default); ``"train"`` fits them on the train side of
     the review-id split only, so held-out rows never shape the features.
     Each stored set holds ``review_id, ingested_at, sentiment, features``
-    (plus ``rawfeatures`` for TF-IDF) under ``label=<value>`` folders.
+    (plus ``rawfeatures`` for TF-IDF) under ``label=<value>`` folders; the
+    run facts (rows read, nulls, rows kept, class sizes) are stored too.
     """
     if fit_scope not in ("all", "train"):
         raise ValueError(f"fit_scope must be 'all' or 'train', not {fit_scope!r}")
     result = FeaturizeOutput(root=out, tokens_path="")
+    result.audit_path = f"{out}/run_audit"
+    audit_facts(reviews.select("review", "sentiment")).write.mode("overwrite").parquet(result.audit_path)
     tokens_path = write_token_table(reviews, out)
     stored = spark.read.parquet(tokens_path)
     # The label order is fitted on the stored class column (a narrow

@@ -159,3 +159,23 @@ def test_film_accuracy_adds_up(spark, sf001):
     assert sum(r.n_test - r.correct for r in rows) <= len(wrong)
     assert all(0 <= r.accuracy_pct <= 100 for r in rows)
     assert wrong_ids
+
+
+def test_end_to_end_stops_at_failing_stage(spark, scratch):
+    from sentimill.plans.run import StageFailed, run
+
+    with pytest.raises(StageFailed) as err:
+        run(spark, f"{scratch}/missing.parquet", f"{scratch}/d", f"{scratch}/m", f"{scratch}/r")
+    assert err.value.stage == "read"
+    import os
+
+    assert not os.path.exists(f"{scratch}/m") and not os.path.exists(f"{scratch}/r")
+
+
+def test_stored_run_facts_and_coefficients(spark, sf001):
+    f = models.featurized(spark, sf001, ("hashed_tf",))
+    facts = {(r.stage, r.metric): r.value for r in spark.read.parquet(f.audit_path).collect()}
+    assert facts[("read", "rows")] >= facts[("drop", "rows")] > 0
+    outcome = models.hashed_training(spark, sf001)
+    stored = spark.read.parquet(outcome.model_path + "_coefficients").count()
+    assert stored == models.model_coefficients(spark, sf001).count()
