@@ -2,7 +2,8 @@
 
 Stored outputs (token table, feature sets, models, score tables) go under
 the shared folder named by ``spark.checkpoint.dir``, in a sub-folder keyed
-by the job and the input location, so reruns replace their own outputs.
+by the job, the input location and the application, so reruns replace
+their own outputs and concurrent applications never share folders.
 Within one Spark application the featurized sets and the tuned hashed-count
 model are built once and reused by the jobs that read them.
 """

@@ -22,10 +22,10 @@ from sentimill.streaming import streams as st
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Checkpoint and output of one stream, per input and per application:
-    a rerun inside the application resumes from the checkpoint, a new
-    application starts a fresh stream."""
-    return work_dir(spark, job, data_dir, spark.sparkContext.applicationId)
+    """Checkpoint and output of one stream, per input and per application
+    (see ``work_dir``): a rerun inside the application resumes from the
+    checkpoint, a new application starts a fresh stream."""
+    return work_dir(spark, job, data_dir)
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:

@@ -76,12 +76,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, *parts: str, unique: bool = False) -> str:
     """A folder under the shared root for one job's stored output.
 
-    The folder is keyed by the job name and a digest of ``parts`` (usually
-    the input location), so a rerun on the same input replaces its own
-    output and never another job's. ``unique=True`` adds a fresh suffix for
-    outputs that must not be shared between runs (stream checkpoints).
+    The folder is keyed by the job name, a digest of ``parts`` (usually the
+    input location) and the Spark application, so a rerun on the same input
+    in the same application replaces its own output, and two applications
+    running at once never write into each other's folders. ``unique=True``
+    adds a fresh suffix for outputs that must not be shared between calls.
     """
-    digest = hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12]
+    key = "\x00".join((spark.sparkContext.applicationId, *parts))
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     path = f"{shared_root(spark)}/sentimill/{job}/{digest}"
     if unique:
         path = f"{path}/{uuid.uuid4().hex[:12]}"
