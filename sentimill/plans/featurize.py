@@ -31,11 +31,15 @@ KEY = ("review_id", "ingested_at")
 # that a saved model carries its own cleaning. The newline and carriage
 # return inside the character class are literal characters.
 # A null text gives no words (never null), because the stop-word stage
-# cannot take a null and Spark may evaluate it before a null filter.
+# cannot take a null and Spark may evaluate it before a null filter. The
+# letters pattern is the fast form of [^A-Za-z ]+ (see functions.text); it
+# is assembled with char() so that the SQL text holds no backslash and
+# reads the same under either string-literal escaping setting.
+_NOT_LETTER_SQL = "concat('[', char(0), '-', char(31), '!-@', char(92), '[-`{{-', char(92), 'x{{10FFFF}}]+')"
 _WORDS_SQL = (
     "coalesce(filter(split(lower(regexp_replace(regexp_replace("
     "CASE WHEN instr({c}, '/>') > 0 THEN regexp_replace({c}, '<[^\n\r]*/>', '') ELSE {c} END, "
-    "'[^A-Za-z ]+', ''), ' {{2,}}', ' ')), ' '), w -> w <> ''), array())"
+    + _NOT_LETTER_SQL + ", ''), ' {{2,}}', ' ')), ' '), w -> w <> ''), array())"
 )
 
 

@@ -49,3 +49,14 @@ def test_metrics_match_evaluator(spark):
     acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(df)
     assert abs(metrics.weighted_f1(df).first()[0] - f1) < 1e-12
     assert abs(metrics.accuracy(df).first().accuracy_pct - 100 * acc) < 1e-9
+
+
+def test_model_cleaning_stage_matches_column_functions(spark, odd):
+    from pyspark.ml import PipelineModel
+
+    from sentimill.plans.featurize import text_stages
+
+    df = tables.reviews(spark, odd).where(F.col("review").isNotNull()).select("review_id", "review")
+    staged = PipelineModel(text_stages("review", "tokens")).transform(df)
+    out = staged.select("tokens", T.standard_tokens("review").alias("ours"))
+    assert out.where(F.col("tokens") != F.col("ours")).count() == 0
