@@ -216,7 +216,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     plus its position in its own split: rows of one split are read in order
     by one task and get consecutive ``monotonically_increasing_id`` values,
     and the per-split counts are summed by a window over the (few) splits of
-    each file.
+    each file. The ids are taken straight from the file scan, before any
+    shuffle, so both uses of ``raw`` below see the same ids.
     """
     raw = text.select(
         F.input_file_name().alias("__path"),
