@@ -58,7 +58,7 @@ NOT_ASCII_LETTER_OR_SPACE = r"[\x00-\x1F!-@\[-`{-\x{10FFFF}]+"
 SPACE_RUN = r" {2,}"
 # Patterns of the safe cleaning.
 TAG = r"</?[A-Za-z!][^>]*>"
-NOT_LETTER_RUN = r"[^\p{L}]+"
+NOT_LETTER_RUN = r"\P{L}+"
 # The standard tokenizer splits at non-word characters.
 NON_WORD = r"\W"
 
