@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentimill.session import ensure_checkpoint_dir
 from sentimill.sources.tables import broadcast_if_bounded
 
 # The two class values that are counted and trained on.
@@ -188,6 +189,28 @@ def repeated_rows_report(df: DataFrame, key: str = "review_id", version: str = "
     return rows.unionByName(distinct_rows).unionByName(key_rows).unionByName(shared)
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Add a 1-based rank in the total order ``order`` without funnelling
+    the rows through one task.
+
+    Rows are range-partitioned by the order (a distributed sort), numbered
+    inside each partition, and shifted by the number of rows in the earlier
+    partitions. The numbered rows are checkpointed to the shared folder so
+    the partition ids that the offsets are computed from are the ones the
+    rows carry; only one count per partition meets the rows again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    local = local.checkpoint(eager=True)
+    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    n_parts = local.rdd.getNumPartitions() + 1
+    ranked = local.join(broadcast_if_bounded(offsets, max(n_parts, 1)), "__pid")
+    return ranked.withColumn(out, (F.col("__off") + F.col("__rn")).cast("int")).drop("__pid", "__rn", "__off")
+
+
 def rows_per_key(df: DataFrame, catalogue: DataFrame, key: str = "film_id",
                  catalogue_max_rows: int = 1_000_000) -> DataFrame:
     """Rows per key value of ``df`` (null is its own group) with its share of
@@ -203,15 +226,16 @@ def rows_per_key(df: DataFrame, catalogue: DataFrame, key: str = "film_id",
         catalogue.select(F.col(key).alias("__known")).distinct(), catalogue_max_rows
     )
     joined = per_key.join(known, per_key[key] == known["__known"], "left")
-    everything = Window.partitionBy()
-    ranking = Window.orderBy(F.col("rows").desc(), F.col(key).asc_nulls_last())
-    return joined.select(
-        key,
-        "rows",
+    # The total is one number computed by Spark; the rank is a distributed
+    # sort, because unknown keys can make the per-key table large.
+    total = df.agg(F.count(F.lit(1))).first()[0]
+    with_share = joined.select(
+        key, "rows",
         F.col("__known").isNotNull().alias("in_catalogue"),
-        (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
-        F.row_number().over(ranking).alias("rank"),
+        (F.col("rows") / F.lit(total)).alias("share"),
     )
+    ranked = global_rank(with_share, [F.col("rows").desc(), F.col(key).asc_nulls_last()])
+    return ranked.select(key, "rows", "in_catalogue", "share", "rank")
 
 
 def class_balance_per_key(kept: DataFrame, catalogue: DataFrame, key: str = "film_id",

@@ -35,3 +35,19 @@ def test_label_index_tie_rule(spark):
     skewed = spark.createDataFrame([("positive",), ("positive",), ("negative",)], "sentiment string")
     got = {r.sentiment: r.label for r in label_index(skewed).collect()}
     assert got == {"positive": 0.0, "negative": 1.0}
+
+
+def test_global_rank_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from sentimill.operators.corpus import global_rank
+
+    # made-up counts with ties and nulls, spread over many partitions
+    rows = [(i if i % 7 else None, (i * 37) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, n int").repartition(13)
+    ranked = global_rank(df, [F.col("n").desc(), F.col("k").asc_nulls_last()]).collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] if r[0] is not None else 0))
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, 501))
+    # rows tied in the order are identical, so the sequence is fixed
+    assert [(r.k, r.n) for r in got] == expected
