@@ -251,9 +251,10 @@ def class_balance_per_key(kept: DataFrame, catalogue: DataFrame, key: str = "fil
     )
     cat = broadcast_if_bounded(catalogue.select(key, *attrs), catalogue_max_rows)
     joined = per_key.join(cat, key, "inner")
+    total = joined.agg(F.sum("rows")).first()[0] or 0
     return joined.select(
         key, *attrs, "rows", *classes,
-        (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("share_of_corpus"),
+        (F.col("rows") / F.lit(total)).alias("share_of_corpus"),
     )
 
 
