@@ -247,3 +247,38 @@ SELECT source_file, count(*) AS rated,
 FROM reviews WHERE sentiment IN ('positive', 'negative') AND rating IS NOT NULL
 GROUP BY source_file
 """
+
+
+LATE_AFTER_DAYS = 7
+
+
+def drift_by_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance per UTC month of submission, split into rows ingested
+    on time and rows ingested more than a week after submission: late
+    deliveries that lean to one class bias a model trained on what arrived
+    first."""
+    kept = _kept(spark, data_dir).select("sentiment", "submitted_at", "ingested_at")
+    lag = F.unix_micros("ingested_at") - F.unix_micros("submitted_at")
+    late = lag > F.lit(LATE_AFTER_DAYS * 86_400_000_000)
+    month = F.trunc(ops.utc_date("submitted_at"), "month")
+    per = kept.groupBy(month.alias("month"), late.alias("late")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("sentiment") == "positive").alias("positive"),
+        F.count_if(F.col("sentiment") == "negative").alias("negative"),
+    )
+    named = F.col("positive") + F.col("negative")
+    return per.withColumn("positive_share", F.when(named > 0, F.col("positive") / named))
+
+
+DRIFT_BY_INGEST_LAG_SQL = f"""
+SELECT CAST(date_trunc('month', submitted_at AT TIME ZONE 'UTC') AS DATE) AS month,
+       (epoch_us(ingested_at) - epoch_us(submitted_at)) > {LATE_AFTER_DAYS} * 86400000000 AS late,
+       count(*) AS "rows",
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       CASE WHEN count(*) FILTER (WHERE sentiment IN ('positive', 'negative')) > 0
+            THEN CAST(count(*) FILTER (WHERE sentiment = 'positive') AS DOUBLE)
+                 / count(*) FILTER (WHERE sentiment IN ('positive', 'negative')) END AS positive_share
+FROM reviews WHERE {KEPT}
+GROUP BY 1, 2
+"""

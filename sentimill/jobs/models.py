@@ -200,6 +200,17 @@ def film_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How confident the saved model is on incoming reviews: scored reviews
+    per predicted class and probability tenth (0.5 to 0.6, ..., 0.9 to 1.0
+    for two classes), to watch confidence drift over deliveries."""
+    scored = score_new_reviews(spark, data_dir)
+    bin_start = F.least(F.floor(F.col("probability") * 10), F.lit(9)) / 10.0
+    return scored.groupBy("predicted_sentiment", bin_start.alias("bin_start")).agg(
+        F.count(F.lit(1)).alias("reviews")
+    )
+
+
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the tuned classifier on each feature set."""
     def build():

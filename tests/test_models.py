@@ -179,3 +179,14 @@ def test_stored_run_facts_and_coefficients(spark, sf001):
     outcome = models.hashed_training(spark, sf001)
     stored = spark.read.parquet(outcome.model_path + "_coefficients").count()
     assert stored == models.model_coefficients(spark, sf001).count()
+
+
+def test_drift_by_ingest_lag(spark, sf001):
+    assert_same(corpus.drift_by_ingest_lag(spark, sf001), corpus.DRIFT_BY_INGEST_LAG_SQL, sf001)
+
+
+def test_score_distribution_adds_up(spark, sf001):
+    bins = models.score_distribution(spark, sf001).collect()
+    scored = models.score_new_reviews(spark, sf001).count()
+    assert sum(r.reviews for r in bins) == scored
+    assert all(0.0 <= r.bin_start <= 0.9 for r in bins)
