@@ -190,3 +190,19 @@ def test_score_distribution_adds_up(spark, sf001):
     scored = models.score_new_reviews(spark, sf001).count()
     assert sum(r.reviews for r in bins) == scored
     assert all(0.0 <= r.bin_start <= 0.9 for r in bins)
+
+
+def test_train_scoped_sets_match_train_scoped_weights(spark, sf001, scratch):
+    from sentimill.functions.vectors import to_array
+    from sentimill.jobs import features
+    from sentimill.plans.featurize import featurize
+    from sentimill.sources import tables
+
+    out = featurize(spark, tables.reviews(spark, sf001), f"{scratch}/scoped", ("tfidf",), fit_scope="train")
+    stored = spark.read.parquet(out.set_paths["tfidf"])
+    pairs = F.arrays_zip(to_array("rawfeatures").alias("c"), to_array("features").alias("w"))
+    got = stored.select("review_id", "ingested_at", F.posexplode(pairs).alias("bucket", "v")).where("v.c != 0")
+    got = {(r.review_id, r.ingested_at, r.bucket): round(r.v.w, 9) for r in got.collect()}
+    want = {(r.review_id, r.ingested_at, r.bucket): round(r.tfidf, 9)
+            for r in features.featurize_train_scoped(spark, sf001).collect()}
+    assert got == want
