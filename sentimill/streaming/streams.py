@@ -41,7 +41,7 @@ def _stream_source_path(spark: SparkSession, path: str) -> str:
     that matches only its own name."""
     path = path.rstrip("/")
     files = spark.read.parquet(path).inputFiles()
-    if files == [f for f in files if f.endswith(path)] and len(files) == 1:
+    if len(files) == 1 and files[0].endswith(path):
         parent, name = path.rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
