@@ -111,3 +111,22 @@ EXACT_TOKEN_OCCURRENCES_SQL = f"""
 WITH {KEPT_TOKENS_CTE}, ex AS (SELECT unnest(tokens) AS t FROM kept)
 SELECT t AS token, count(*) AS occurrences FROM ex GROUP BY t
 """
+
+
+def oov_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of token occurrences without a word vector per film (null film
+    ids form their own group), to see whose vocabulary the word-vector
+    table misses."""
+    tokenized = kept_tokenized(spark, data_dir, ("film_id",))
+    return ops.oov_rate(tokenized, tables.word_vectors(spark, data_dir), class_col="film_id")
+
+
+OOV_BY_FILM_SQL = f"""
+WITH {KEPT_TOKENS_CTE},
+tot AS (SELECT film_id, CAST(sum(len(tokens)) AS BIGINT) AS tokens FROM kept GROUP BY film_id),
+ex AS (SELECT film_id, unnest(tokens) AS t FROM kept),
+kn AS (SELECT film_id, count(*) AS known FROM ex WHERE t IN (SELECT word FROM word_vectors) GROUP BY film_id)
+SELECT tot.film_id, tot.tokens, CAST(coalesce(kn.known, 0) AS BIGINT) AS known,
+       CASE WHEN tot.tokens > 0 THEN (tot.tokens - coalesce(kn.known, 0)) * 100.0::DOUBLE / tot.tokens END AS oov_pct
+FROM tot LEFT JOIN kn ON tot.film_id IS NOT DISTINCT FROM kn.film_id
+"""

@@ -67,7 +67,9 @@ def oov_rate(tokenized: DataFrame, words: DataFrame, word_col: str = "word", cla
     occ = token_occurrences(tokenized, tokens_col, (class_col,))
     vocab = broadcast_if_bounded(words.select(F.col(word_col).alias("token")).distinct(), words_max_rows)
     known = occ.join(vocab, "token", "left_semi").groupBy(class_col).agg(F.sum("occurrences").alias("known"))
-    joined = totals.join(known, class_col, "left").fillna(0, subset=["known"])
+    known = known.withColumnRenamed(class_col, "__group")
+    # Null-safe: a null group value (such as a missing film id) is a group.
+    joined = totals.join(known, totals[class_col].eqNullSafe(known["__group"]), "left").fillna(0, subset=["known"])
     return joined.select(
         class_col,
         F.col("tokens").cast("bigint").alias("tokens"),

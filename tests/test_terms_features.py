@@ -9,6 +9,7 @@ CASES = [
     (terms.top_terms_per_class, terms.TOP_TERMS_PER_CLASS_SQL),
     (terms.bucket_collisions, terms.BUCKET_COLLISIONS_SQL),
     (terms.oov_rate, terms.OOV_RATE_SQL),
+    (terms.oov_by_film, terms.OOV_BY_FILM_SQL),
     (features.hashed_tf, features.HASHED_TF_SQL),
     (features.idf_weights, features.IDF_WEIGHTS_SQL),
     (features.tfidf, features.TFIDF_SQL),
