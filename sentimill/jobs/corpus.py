@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.functions.text import split_spaces, clean_text
+from sentimill.functions import formatting
+from sentimill.functions.text import clean_text, split_spaces
 from sentimill.jobs.sqltext import KEPT, words_sql
 from sentimill.operators import corpus as ops
 from sentimill.sources import tables
@@ -202,15 +203,13 @@ FROM k GROUP BY sentiment
 def format_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of positive rows per film as a percentage, printed the way the
     accuracy is printed (five characters, truncated)."""
-    from sentimill.functions.formatting import format_score as printed
-
     rows = tables.reviews(spark, data_dir).select("film_id", "sentiment").where(
         F.col("film_id").isNotNull() & F.col("sentiment").isin(list(ops.CLASSES))
     )
     per_film = rows.groupBy("film_id").agg(
         (F.count_if(F.col("sentiment") == "positive") / F.count(F.lit(1)) * 100.0).alias("positive_pct")
     )
-    return per_film.withColumn("result", printed("positive_pct"))
+    return per_film.withColumn("result", formatting.format_score("positive_pct"))
 
 
 FORMAT_SCORE_SQL = """
