@@ -98,3 +98,27 @@ def test_keyed_merge_matches_sql_after_replays(spark, odd):
     from oracle import assert_same
 
     assert_same(upserts.corpus_upsert(spark, odd), upserts.CORPUS_UPSERT_SQL, odd)
+
+
+def test_spread_leaves_wide_inputs_alone(spark):
+    from sentimill.sources.tables import spread
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(wide) is wide
+
+
+def test_broadcast_only_within_bound(spark):
+    from sentimill.sources.tables import broadcast_if_bounded
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        within = _plan(big.join(broadcast_if_bounded(small, 10), "k"))
+        beyond = _plan(big.join(broadcast_if_bounded(small, 9), "k"))
+        assert "BroadcastExchange" in within
+        assert "BroadcastExchange" not in beyond and "SortMergeJoin" in beyond
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
