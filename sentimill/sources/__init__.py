@@ -1,0 +1,2 @@
+"""Table readers, CSV records from export lines or files, and sinks for
+feature sets and models."""

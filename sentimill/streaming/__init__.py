@@ -1,0 +1,2 @@
+"""Structured Streaming versions of ingest, upsert, featurize, score and
+running counts."""
