@@ -137,14 +137,11 @@ def class_count(kept: DataFrame, class_col: str = "sentiment") -> DataFrame:
 
 def label_index(kept: DataFrame, class_col: str = "sentiment") -> DataFrame:
     """Class values numbered 0.0, 1.0, ... by descending row count, ties by
-    ascending string; the same order as MLlib's StringIndexer.
-
-    The ranking window has no partition key on purpose: it runs over the
-    class-sized result of the aggregation, never over the corpus.
-    """
+    ascending string; the same order as MLlib's StringIndexer. The counts
+    are partial-aggregated and ranked by a distributed sort."""
     counts = kept.groupBy(class_col).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.orderBy(F.col("rows").desc(), F.col(class_col).asc())
-    return counts.select(class_col, "rows", (F.row_number().over(w) - 1).cast("double").alias("label"))
+    ranked = global_rank(counts, [F.col("rows").desc(), F.col(class_col).asc()], "__rank")
+    return ranked.select(class_col, "rows", (F.col("__rank") - 1).cast("double").alias("label"))
 
 
 def repeated_rows_report(df: DataFrame, key: str = "review_id", version: str = "ingested_at",
