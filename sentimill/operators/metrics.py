@@ -7,7 +7,7 @@ classes x classes table moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.functions.formatting import format_score
@@ -49,8 +49,7 @@ def per_class_metrics(pred: DataFrame, label_col: str = "label", prediction_col:
 def weighted_f1(pred: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
     """Support-weighted mean of per-class F1, the model-tuning metric."""
     pc = per_class_metrics(pred, label_col, prediction_col)
-    share = F.col("support") / F.sum("support").over(Window.partitionBy())
-    return pc.select((share * F.col("f1")).alias("w")).agg(F.sum("w").alias("weighted_f1"))
+    return pc.agg((F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"))
 
 
 def accuracy(pred: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
