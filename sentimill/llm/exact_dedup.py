@@ -69,8 +69,9 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged."""
-    kept = exact_dedup(docs, id_col, text_col).filter("kept").select("doc_id", "text_sha256").distinct()
+    kept = stored(exact_dedup(docs, id_col, text_col).filter("kept").select("doc_id", "text_sha256"), "exact_kept")
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    on = docs[id_col].eqNullSafe(kept["doc_id"]) & (F.sha2(text, 256) == kept["text_sha256"])
-    rows = docs.join(kept, on, "left_semi")
-    return rows.dropDuplicates([id_col, text_col])
+    rows = docs.join(kept, docs[id_col].eqNullSafe(kept["doc_id"]) & (F.sha2(text, 256) == kept["text_sha256"]), "left_semi")
+    if kept.groupBy("doc_id", "text_sha256").count().filter("count > 1").isEmpty():
+        return rows
+    return rows.dropDuplicates([id_col, text_col])  # some rows repeat both id and text
