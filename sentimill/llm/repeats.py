@@ -206,7 +206,7 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, context: list[str], how:
     anywhere: each run's first window and number of windows.
 
     ``runs`` are those of ``anchored_runs`` whose ``context`` names occur more
-    than once. A run whose whole stretch occurs again is done. The others, and
+    than once, stored and not needed afterwards. A run whose whole stretch occurs again is done. The others, and
     one run for every stretch they may share windows with, are compared window
     by window.
     """
@@ -217,10 +217,11 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, context: list[str], how:
         *KEY, "start", "size", (F.col("copies") > 1).alias("again"),
         (F.col("mixed") & ((F.col("copies") == 1) | at.eqNullSafe(F.col("example")))).alias("open"),
     ).filter("again OR open")
-    judged = stored(judged, f"{label}_judged")
+    judged = stored(judged, f"{label}_judged", replaces=runs)
     windows = _window_names(texts, judged.filter("open"), how, f"{label}_windows")
     single = repeated(windows, ["a", "b"]).select(*KEY, "start", F.lit(1).alias("size"))
-    return _per_text(judged.filter("again").select(*KEY, "start", "size").unionByName(single))
+    again = _per_text(judged.filter("again").select(*KEY, "start", "size").unionByName(single))
+    return stored(again, f"{label}_repeats", replaces=windows)
 
 
 def covered(n: int, runs: list[dict] | None, window: int) -> np.ndarray:

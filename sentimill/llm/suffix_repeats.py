@@ -42,7 +42,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = keyed_texts(docs, id_col, text_col)
     ranks = anchored_runs(texts, how, [(0, half), (half, shared - half)], "suffixes")
     for known in (["key0"], ["key0", "key1"]):
-        ranks = stored(repeated(ranks, known), "suffix_ranks")
+        ranks = stored(repeated(ranks, known), "suffix_ranks", replaces=ranks)
     again = repeated_windows(texts, ranks, ["key0", "key1"], how, "suffix")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ integer names by distributed sorting."""
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +21,32 @@ from sentimill.session import work_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
+# Folders that ``stored`` has written in this process, by the table read from them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, label: str, replaces: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared root and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it was running,
-    not the steps before. The files stay for whoever reads the result.
+    not the steps before. The files stay for whoever reads the result, except
+    those of ``replaces``, an earlier ``stored`` table that only ``df`` needed.
     """
     spark = df.sparkSession
     path = work_dir(spark, f"llm/{label}", unique=True)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
-    return spark.read.schema(schema).parquet(path)
+    if replaces is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(replaces))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    table = spark.read.schema(schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -46,7 +46,8 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gram = max(1, min_words // 4)
     how = Windows(word_units, min_words, min_words - gram + 1, gram)
     texts = keyed_texts(docs, id_col, text_col)
-    buckets = stored(repeated(anchored_runs(texts, how, [(0, gram)], "superkmers"), ["key0"]), "buckets")
+    superkmers = anchored_runs(texts, how, [(0, gram)], "superkmers")
+    buckets = stored(repeated(superkmers, ["key0"]), "buckets", replaces=superkmers)
     again = repeated_windows(texts, buckets, ["key0"], how, "superkmer")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
