@@ -59,8 +59,11 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = keyed_texts(docs, id_col, text_col)
     digests = texts.select("_id", "_text_hash", F.sha2("_text", 256).alias("text_sha256"))
     members = stored(join_by_key(digests, text_identities(texts, block_bytes)), "exact_members")
-    # Copies are counted in partial sums, so one text in a third of all rows is no load.
-    groups = members.groupBy("level", "name").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Copies are counted in partial sums, so one text in a third of all rows is no
+    # load. Stored groups let the join below split such a text's rows as well.
+    groups = stored(
+        members.groupBy("level", "name").agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "exact_groups"
+    )
     return members.join(groups, ["level", "name"]).select(
         F.col("_id").alias("doc_id"), "keep_id", "group_size",
         F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",

@@ -195,9 +195,12 @@ def _window_names(texts: DataFrame, runs: DataFrame, how: Windows, label: str) -
 
 
 def repeated(df: DataFrame, by: list[str]) -> DataFrame:
-    """Rows whose ``by`` values occur in more than one row. Counts are partial
-    sums, and the join splits a value that many rows share."""
-    again = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*by)
+    """Rows whose ``by`` values occur in more than one row.
+
+    Counts are partial sums. They are stored because Spark splits a value that
+    many rows share only where both sides of a join come straight from a shuffle.
+    """
+    again = stored(df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*by), "repeated_names")
     return df.join(again, by, "left_semi")
 
 
@@ -211,8 +214,10 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, context: list[str], how:
     by window.
     """
     at = F.struct(*KEY, "start")
-    stretches = runs.groupBy(*context, "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("example"))
-    mixed = stretches.groupBy(*context).agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    stretches = stored(
+        runs.groupBy(*context, "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("example")), f"{label}_stretches"
+    )
+    mixed = stored(stretches.groupBy(*context).agg((F.count(F.lit(1)) > 1).alias("mixed")), f"{label}_contexts")
     judged = runs.join(stretches.join(mixed, context), [*context, "whole"]).select(
         *KEY, "start", "size", (F.col("copies") > 1).alias("again"),
         (F.col("mixed") & ((F.col("copies") == 1) | at.eqNullSafe(F.col("example")))).alias("open"),
