@@ -81,13 +81,19 @@ def sorted_names(df: DataFrame, by: Sequence[str], keep: Sequence[str], label: s
     distinct ones, from 0. Equal values get equal names and different values
     different ones.
 
-    The rows are sorted over the cluster by value and then by ``keep``, so a
-    value that fills a third of the table is spread over many tasks. Each task
-    ranks its own rows and reports its first and last value; one short table
-    with a row per task then says where each task's names begin. ``by``
-    columns may not hold nulls.
+    The rows are sorted over the cluster by a digest of the value, the value
+    and ``keep``, so a value that fills a third of the table is spread over
+    many tasks. The digest only keeps the samples short from which Spark
+    chooses each task's range; the values themselves decide what is equal.
+    Each task ranks its own rows and reports its first and last value; one
+    short table with a row per task then says where each task's names begin.
+    ``by`` columns may not hold nulls.
     """
-    ordered = df.select(*by, *keep).repartitionByRange(*by, *keep).sortWithinPartitions(*by)
+    ordered = (
+        df.select(F.xxhash64(*by).alias("_digest"), *by, *keep)
+        .repartitionByRange("_digest", *keep)
+        .sortWithinPartitions("_digest", *by)
+    )
     edge = T.StructType([T.StructField(c, df.schema[c].dataType) for c in by])
     ranked_type = T.StructType(
         [T.StructField(c, df.schema[c].dataType) for c in keep]
