@@ -283,7 +283,8 @@ def simhash_groups(
     by_fp = stored(prints.groupBy("fp").agg(F.min("_id").alias("least")), "distinct_fingerprints")
     roots = components(near_links(by_fp, max_bits)).withColumnRenamed("node", "fp")
     rooted = by_fp.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Stored, so that the join can split a group with very many fingerprints.
+    least = stored(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "smallest_ids")
     groups = rooted.join(least, "root").select("fp", "component_id")
     return prints.join(groups, "fp").select(
         F.col("_id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
