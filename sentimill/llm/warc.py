@@ -169,7 +169,11 @@ class WarcDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known and let filters reach it."""
+    """Make the format known and let filters reach it.
+
+    Spark keeps one set of pushed filters for each ``load``. A query that
+    filters the archive in two ways has to load it twice.
+    """
     spark.dataSource.register(WarcDataSource)
     spark.conf.set(PUSHDOWN, "true")
 
