@@ -281,3 +281,25 @@ SELECT CAST(date_trunc('month', submitted_at AT TIME ZONE 'UTC') AS DATE) AS mon
 FROM reviews WHERE {KEPT}
 GROUP BY 1, 2
 """
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery file brought: new reviews, later versions, changed
+    texts and classes, and repeats."""
+    return ops.delivery_changes(tables.reviews(spark, data_dir))
+
+
+DELIVERY_CHANGES_SQL = """
+WITH versions AS (
+    SELECT source_file, review_id, ingested_at, first(review) AS review, first(sentiment) AS sentiment, count(*) AS n
+    FROM reviews GROUP BY source_file, review_id, ingested_at
+), compared AS (
+    SELECT *, lag(review_id) OVER w IS NOT NULL AS known,
+           review IS DISTINCT FROM lag(review) OVER w AS new_text, sentiment IS DISTINCT FROM lag(sentiment) OVER w AS new_class
+    FROM versions WINDOW w AS (PARTITION BY review_id ORDER BY ingested_at, source_file)
+)
+SELECT source_file, CAST(sum(n) AS BIGINT) AS "rows", CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE NOT known) AS new_reviews, count(*) FILTER (WHERE known) AS redelivered,
+       count(*) FILTER (WHERE known AND new_text) AS text_changed, count(*) FILTER (WHERE known AND new_class) AS class_changed
+FROM compared GROUP BY source_file
+"""

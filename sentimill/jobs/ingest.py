@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sentimill.session import work_dir
 from sentimill.sources import csv_lines, tables
-from sentimill.sources.csv_lines import OUTPUT, ingest_deliveries
+from sentimill.sources.csv_lines import OUTPUT, ingest_deliveries, read_raw
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "ingest_csv_deliveries", data_dir)
     raw, quarantine = f"{root}/raw_reviews", f"{root}/quarantine"
     ingest_deliveries(tables.csv_lines(spark, data_dir), raw, quarantine)
-    return spark.read.parquet(raw).select(*OUTPUT)
+    return read_raw(spark, raw)
 
 
 # Field values of a line in DuckDB: the same field grammar as the Spark

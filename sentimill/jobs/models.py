@@ -5,7 +5,8 @@ the shared folder named by ``spark.checkpoint.dir``, in a sub-folder keyed
 by the job, the input location and the application, so reruns replace
 their own outputs and concurrent applications never share folders.
 Within one Spark application the featurized sets and the tuned hashed-count
-model are built once and reused by the jobs that read them.
+model are built once for each state of the input files and reused by the jobs
+that read them; new, changed or removed files lead to new ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from sentimill.operators import split
 from sentimill.operators.corpus import kept_rows
 from sentimill.plans import evaluate as ev
 from sentimill.plans.featurize import FEATURE_SETS, FeaturizeOutput, audit_facts, featurize
+from sentimill.plans.run import labelled_texts, run
 from sentimill.session import work_dir
 from sentimill.sources import tables
 from sentimill.sources.sinks import read_partition, write_and_verify
@@ -39,23 +41,35 @@ def _once(spark: SparkSession, key: tuple, build):
     return _BUILT[k]
 
 
+def corpus_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of the corpus files."""
+    facts = ("file_path", "file_size", "file_modification_time")
+    files = tables.reviews(spark, data_dir).select(*(F.col(f"_metadata.{f}") for f in facts)).distinct()
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*facts).cast("decimal(38,0)"))).first()
+    return f"{state[0]}:{state[1]}"
+
+
 def featurized(spark: SparkSession, data_dir: str, sets: tuple[str, ...] = FEATURE_SETS) -> FeaturizeOutput:
     """The stored feature sets of the corpus under ``data_dir``."""
+    state = corpus_state(spark, data_dir)
+
     def build():
-        out = work_dir(spark, "corpus-" + "+".join(sets), data_dir)
+        out = work_dir(spark, "corpus-" + "+".join(sets), data_dir, state)
         return featurize(spark, tables.reviews(spark, data_dir), out, sets)
-    return _once(spark, ("featurize", data_dir, sets), build)
+    return _once(spark, ("featurize", data_dir, state, sets), build)
 
 
 def hashed_training(spark: SparkSession, data_dir: str) -> ev.TrainOutcome:
     """Logistic regression tuned on the hashed-count set."""
+    state = corpus_state(spark, data_dir)
+
     def build():
         f = featurized(spark, data_dir, ("hashed_tf",))
-        models = work_dir(spark, "models-hashed_tf", data_dir)
+        models = work_dir(spark, "models-hashed_tf", data_dir, state)
         feats = spark.read.parquet(f.set_paths["hashed_tf"])
         return ev.train_evaluate(spark, feats, "hashed_tf", ev.logistic_regression(), models,
                                  f.featurizer_paths["hashed_tf"], f.labels)
-    return _once(spark, ("train", data_dir), build)
+    return _once(spark, ("train", data_dir, state), build)
 
 
 def _hashed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,14 +227,16 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the tuned classifier on each feature set."""
+    state = corpus_state(spark, data_dir)
+
     def build():
         f = featurized(spark, data_dir)
-        models = work_dir(spark, "models", data_dir)
+        models = work_dir(spark, "models", data_dir, state)
         table, _ = ev.compare_feature_sets(spark, f.set_paths, models, None, f.featurizer_paths, f.labels)
-        target = work_dir(spark, "compare_feature_sets", data_dir)
+        target = work_dir(spark, "compare_feature_sets", data_dir, state)
         table.write.mode("overwrite").parquet(target)
         return target
-    return spark.read.parquet(_once(spark, ("compare", data_dir), build))
+    return spark.read.parquet(_once(spark, ("compare", data_dir, state), build))
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,10 +292,18 @@ UNION ALL SELECT 'balance', 'negative', CAST(neg AS DOUBLE) FROM a
 """
 
 
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job on another table: how well each feature set tells a
+    document's language."""
+    docs = labelled_texts(tables.read_table(spark, data_dir, "documents"), "text", "lang", "doc_id", None)
+    root = work_dir(spark, "classify_documents", data_dir, unique=True)
+    sets = featurize(spark, docs, f"{root}/data")
+    table, _ = ev.compare_feature_sets(spark, sets.set_paths, f"{root}/models", None, sets.featurizer_paths, sets.labels)
+    return table
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job from the raw corpus location: feature sets, saved
     models, the comparison table and the run facts, all stored."""
-    from sentimill.plans.run import run
-
     root = work_dir(spark, "end_to_end_run", data_dir)
     return run(spark, tables.table_path(data_dir, "reviews"), f"{root}/data", f"{root}/models", f"{root}/results")

@@ -17,7 +17,7 @@ from sentimill.jobs.models import hashed_training
 from sentimill.jobs.sqltext import bucket_sql, tokens_sql
 from sentimill.session import work_dir
 from sentimill.sources import tables
-from sentimill.sources.csv_lines import OUTPUT
+from sentimill.sources.csv_lines import read_raw
 from sentimill.streaming import streams as st
 
 
@@ -94,7 +94,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, quarantine, cp = f"{root}/raw_reviews", f"{root}/quarantine", f"{root}/checkpoint"
     stream = st.read_table_stream(spark, tables.table_path(data_dir, "csv_lines"))
     _finish(st.ingest_files(stream, raw, quarantine, cp))
-    return spark.read.parquet(raw).select(*OUTPUT)
+    return read_raw(spark, raw)
 
 
 STREAM_UPSERT_CORPUS_SQL = (

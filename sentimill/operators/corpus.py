@@ -68,7 +68,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             F.lit(c).alias("column_name"),
             F.lit(i + 1).alias("position"),
             F.col(f"__null_{i}").alias("null_count"),
-            (F.col(f"__null_{i}") * 100.0 / F.col("__n")).alias("null_pct"),
+            F.try_divide(F.col(f"__null_{i}") * 100.0, F.col("__n")).alias("null_pct"),
         )
         for i, c in enumerate(columns)
     ]
@@ -267,3 +267,22 @@ def length_profile(kept: DataFrame, text_col: str, tokens: Column, class_col: st
         F.avg(n_tokens).alias("mean_tokens"),
         F.max(n_tokens).cast("bigint").alias("max_tokens"),
     )
+
+
+def delivery_changes(reviews: DataFrame) -> DataFrame:
+    """Per delivery file: rows, mere repeats, reviews seen for the first time,
+    later versions of known ones, and how many of those changed text or class.
+    A version is compared with the one before it, whichever file brought that."""
+    version = ["review_id", "ingested_at"]
+    versions = reviews.groupBy("source_file", *version).agg(
+        F.count(F.lit(1)).alias("rows"), F.first("review").alias("review"), F.first("sentiment").alias("sentiment")
+    )
+    earlier = Window.partitionBy("review_id").orderBy("ingested_at", "source_file")
+    before = F.lag(F.struct("review", "sentiment")).over(earlier)
+    compared = versions.withColumn("before", before).withColumn("known", F.col("before").isNotNull())
+    changed = lambda c: F.count_if(F.col("known") & ~F.col(c).eqNullSafe(F.col(f"before.{c}")))
+    return compared.groupBy("source_file").agg(
+        F.sum("rows").alias("rows"), (F.sum("rows") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.count_if(~F.col("known")).alias("new_reviews"), F.count_if("known").alias("redelivered"),
+        changed("review").alias("text_changed"), changed("sentiment").alias("class_changed"),
+    )

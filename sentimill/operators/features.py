@@ -32,17 +32,16 @@ class Word2VecSettings:
     max_iter: int = 1
     step_size: float = 0.025
     max_sentence_length: int = 1000
-    # Training partitions; 0 means the session's default parallelism, so the
-    # fit spreads over the cluster instead of funnelling every sentence
-    # through one task.
-    num_partitions: int = 0
+    # Training partitions. The vectors depend on it, so it does not follow the
+    # size of the cluster. More train faster and average more models.
+    num_partitions: int = 8
     seed: int = 11
 
-    def estimator(self, input_col: str, output_col: str, default_partitions: int = 1) -> Word2Vec:
+    def estimator(self, input_col: str, output_col: str) -> Word2Vec:
         return Word2Vec(
             vectorSize=self.vector_size, minCount=self.min_count, windowSize=self.window_size,
             maxIter=self.max_iter, stepSize=self.step_size, maxSentenceLength=self.max_sentence_length,
-            numPartitions=self.num_partitions or default_partitions, seed=self.seed,
+            numPartitions=self.num_partitions, seed=self.seed,
             inputCol=input_col, outputCol=output_col,
         )
 
@@ -138,14 +137,18 @@ def min_max_scale_arrays(df: DataFrame, array_col: str, out: str, keep: tuple[st
 
 def fit_word_vectors(tokenized: DataFrame, tokens_col: str = "tokens",
                      settings: Word2VecSettings = Word2VecSettings()):
-    """Train skip-gram word vectors. Raises on an empty vocabulary.
+    """Train skip-gram word vectors. Raises on an empty vocabulary, and before
+    training on one whose vectors MLlib could not hold in one array.
 
     MLlib keeps the vocabulary and the vectors on the driver and broadcasts
     them (vocabulary x vector size floats); ``num_partitions`` trades vector
     quality for training parallelism.
     """
-    parallelism = tokenized.sparkSession.sparkContext.defaultParallelism
-    return settings.estimator(tokens_col, "__w2v", parallelism).fit(tokenized.select(tokens_col))
+    counts = tokenized.select(F.explode(tokens_col).alias("word")).groupBy("word").count()
+    words = counts.where(F.col("count") >= settings.min_count).count()
+    if words * settings.vector_size >= 2**31 - 1:
+        raise ValueError(f"{words} words of {settings.vector_size} values are too many for one model; raise min_count")
+    return settings.estimator(tokens_col, "__w2v").fit(tokenized.select(tokens_col))
 
 
 def word_vector_table(model) -> DataFrame:

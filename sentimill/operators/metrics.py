@@ -54,10 +54,10 @@ def weighted_f1(pred: DataFrame, label_col: str = "label", prediction_col: str =
 
 def accuracy(pred: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
     """Rows, correct rows, accuracy as a percentage (divide, then multiply)
-    and its five-character printed form."""
+    and its five-character printed form; both are null without rows."""
     agg = pred.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(label_col) == F.col(prediction_col)).alias("correct"),
     )
-    pct = F.col("correct") / F.col("n") * 100.0
+    pct = F.try_divide("correct", "n") * 100.0
     return agg.select("n", "correct", pct.alias("accuracy_pct")).withColumn("result", format_score("accuracy_pct"))

@@ -13,6 +13,7 @@ and the accuracy row.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -103,15 +104,19 @@ def tune(train: DataFrame, spec: ClassifierSpec, n_folds: int = 2, parallelism:
 
 
 def grid_table(spark: SparkSession, spec: ClassifierSpec, cv_model) -> DataFrame:
-    """One row per grid setting: its value, mean F1 over folds and whether
+    """One row per grid setting: its value under the parameter's name, mean F1 over folds and whether
     it was chosen (the first best, so the smallest value among equals)."""
     scores = list(cv_model.avgMetrics)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     rows = []
     for i, pm in enumerate(spec.grid):
         value = pm[spec.grid_param] if spec.grid_param is not None else i
-        rows.append((int(value), float(scores[i]), i == best))
-    return spark.createDataFrame(rows, "max_iter int, mean_f1 double, chosen boolean")
+        rows.append((value, float(scores[i]), i == best))
+    name = re.sub("([A-Z])", r"_\1", spec.grid_param.name).lower() if spec.grid_param is not None else "setting"
+    kinds = {type(r[0]) for r in rows}
+    kind = "int" if kinds == {int} else "double" if kinds <= {int, float} else "string"
+    cast = {"int": int, "double": float, "string": str}[kind]
+    return spark.createDataFrame([(cast(v), *r) for v, *r in rows], f"{name} {kind}, mean_f1 double, chosen boolean")
 
 
 def coefficient_table(spark: SparkSession, model) -> DataFrame:

@@ -80,7 +80,7 @@ def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "
     entries = [("read", "rows", F.col("n"), F.lit(True))]
     for col, nulls in ((text_col, "n_text"), (class_col, "n_class")):
         entries.append(("profile", f"nulls:{col}", F.col(nulls), F.col(nulls) > 0))
-        entries.append(("profile", f"null_pct:{col}", F.col(nulls) * 100.0 / F.col("n"), F.col(nulls) > 0))
+        entries.append(("profile", f"null_pct:{col}", F.try_divide(F.col(nulls) * 100.0, F.col("n")), F.col(nulls) > 0))
     entries.append(("drop", "rows", F.col("kept"), F.lit(True)))
     for c in CLASSES:
         entries.append(("balance", c, F.col(f"c_{c}"), F.lit(True)))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # (partition coalescing and skew-join splitting), UTC as the session zone so
 # that dates derived from timestamps do not depend on the machine, and Arrow
 # for the few pandas exchanges.
+RUN_NAME = "spark.sentimill.run"
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -79,12 +80,28 @@ def work_dir(spark: SparkSession, job: str, *parts: str, unique: bool = False) -
     The folder is keyed by the job name, a digest of ``parts`` (usually the
     input location) and the Spark application, so a rerun on the same input
     in the same application replaces its own output, and two applications
-    running at once never write into each other's folders. ``unique=True``
+    running at once never write into each other's folders. With
+    ``spark.sentimill.run`` set, its value stands for the application: a job
+    restarted under the same name goes on with its tables and checkpoints. ``unique=True``
     adds a fresh suffix for outputs that must not be shared between calls.
     """
-    key = "\x00".join((spark.sparkContext.applicationId, *parts))
+    owner = spark.conf.get(RUN_NAME, None) or spark.sparkContext.applicationId
+    key = "\x00".join((owner, *parts))
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     path = f"{shared_root(spark)}/sentimill/{job}/{digest}"
     if unique:
         path = f"{path}/{uuid.uuid4().hex[:12]}"
+        _UNIQUE_FOLDERS.add(path)
     return path
+
+
+# Folders named by ``work_dir(unique=True)`` in this process.
+_UNIQUE_FOLDERS: set[str] = set()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir(unique=True)`` named in this process,
+    on whatever file system it lies. Any other path is an error."""
+    _UNIQUE_FOLDERS.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -25,7 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.sources.tables import broadcast_if_bounded
@@ -197,14 +198,36 @@ def ingest_deliveries(lines: DataFrame, raw_path: str, quarantine_path: str) ->
     Both tables are partitioned by file and written with dynamic partition
     overwrite: loading a file again replaces only that file's partition
     with the same rows, so re-ingesting changes nothing and other files are
-    untouched.
+    untouched. A file without bad records gets one quarantine row without a
+    line number, which clears those of an earlier delivery;
+    ``read_quarantine`` leaves such rows out.
     """
-    parsed = scan(lines, multiline=True)
+    parsed = scan(lines, multiline=True).persist(StorageLevel.DISK_ONLY)
     good = parsed.where(F.col("n_fields") == F.col("expected_fields")).select(*OUTPUT)
-    bad = parsed.where(F.col("n_fields") != F.col("expected_fields")).select("file_name", "line_no", "n_fields")
-    for df, path in ((good, raw_path), (bad, quarantine_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("file_name").parquet(path))
+    is_bad = F.col("n_fields") != F.col("expected_fields")
+    bad = parsed.where(is_bad).select("file_name", "line_no", "n_fields")
+    clean = parsed.groupBy("file_name").agg(F.max(is_bad).alias("any")).where(~F.col("any")).select(
+        "file_name", F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("int").alias("n_fields")
+    )
+    try:
+        for df, path in ((good, raw_path), (bad.unionByName(clean), quarantine_path)):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("file_name").parquet(path))
+    finally:
+        parsed.unpersist()
+
+
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The stored good records. The explicit schema keeps file names such as
+    ``0012`` text."""
+    schema = "line_no int, review string, sentiment string, file_name string"
+    return spark.read.schema(schema).parquet(raw_path).select(*OUTPUT)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The stored bad records: file, line and number of fields."""
+    stored = spark.read.schema("line_no int, n_fields int, file_name string").parquet(quarantine_path)
+    return stored.where(F.col("line_no").isNotNull()).select("file_name", "line_no", "n_fields")
 
 
 def number_lines(text: DataFrame) -> DataFrame:

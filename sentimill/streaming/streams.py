@@ -11,10 +11,9 @@ the checkpoint (offsets and state survive restarts) plus idempotent sinks:
   partition overwrite, so a replayed batch replaces its own rows;
 * keyed merges reuse ``merge_latest``, which is idempotent by construction.
 
-At-least-once deliveries are de-duplicated by review id with
-``dropDuplicates`` under an event-time watermark, so the de-duplication
-state stays bounded: repeats carry the same receipt time as their first
-delivery, so once the watermark passes they are dropped as late.
+At-least-once deliveries are de-duplicated by review id over everything seen
+so far. Files may arrive in any order, so no age makes a review too late. The
+ids seen are kept in a RocksDB state store on disk, a few bytes for each.
 """
 
 from __future__ import annotations
@@ -33,7 +32,8 @@ from sentimill.operators.upsert import merge_latest
 from sentimill.sources.csv_lines import ingest_deliveries, number_lines
 from sentimill.plans.evaluate import score_text
 
-DEDUP_DELAY = "30 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _stream_source_path(spark: SparkSession, path: str) -> str:
@@ -76,10 +76,10 @@ def _append_by_batch(path: str, transform: Callable[[DataFrame], DataFrame]) ->
     return write
 
 
-def deduplicated(stream: DataFrame, key: str = "review_id", event_time: str = "received_at",
-                 delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each key once, with bounded state (see the module notes)."""
-    return stream.withWatermark(event_time, delay).dropDuplicates([key, event_time])
+def deduplicated(stream: DataFrame, key: str = "review_id") -> DataFrame:
+    """Each key once, however late it arrives (see the module notes)."""
+    stream.sparkSession.conf.set(STATE_STORE, ROCKSDB)
+    return stream.dropDuplicates([key])
 
 
 def upsert_corpus(stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True,
@@ -101,10 +101,9 @@ def class_counts_per_day(stream: DataFrame, result_path: str, checkpoint: str, t
     return _run(writer.option("checkpointLocation", checkpoint), trigger_once)
 
 
-def hashed_counts_incoming(stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True,
-                           delay: str = DEDUP_DELAY) -> StreamingQuery:
+def hashed_counts_incoming(stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Hashed token counts of each arriving review, once per review id."""
-    once = deduplicated(stream, delay=delay).where(F.col("review").isNotNull())
+    once = deduplicated(stream).where(F.col("review").isNotNull())
 
     def featurize(batch: DataFrame) -> DataFrame:
         tokenized = batch.select("review_id", standard_tokens("review").alias("tokens"))
@@ -115,9 +114,9 @@ def hashed_counts_incoming(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def score_incoming(stream: DataFrame, model_path: str, table_path: str, checkpoint: str,
-                   trigger_once: bool = True, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                   trigger_once: bool = True) -> StreamingQuery:
     """Score each arriving review once with a saved text model."""
-    once = deduplicated(stream, delay=delay).where(F.col("review").isNotNull())
+    once = deduplicated(stream).where(F.col("review").isNotNull())
     model = PipelineModel.load(model_path)
 
     def score(batch: DataFrame) -> DataFrame:
@@ -127,12 +126,11 @@ def score_incoming(stream: DataFrame, model_path: str, table_path: str, checkpoi
     return _run(writer.option("checkpointLocation", checkpoint), trigger_once)
 
 
-def reviews_per_film(stream: DataFrame, result_path: str, checkpoint: str, trigger_once: bool = True,
-                     delay: str = DEDUP_DELAY) -> StreamingQuery:
+def reviews_per_film(stream: DataFrame, result_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Running distinct reviews and last receipt time per film (null is a
     group). Counts are partial-aggregated per batch before the state update,
     so a hot film costs one state row."""
-    once = deduplicated(stream, delay=delay)
+    once = deduplicated(stream)
     counts = once.groupBy("film_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.max("received_at").alias("last_received_at")
     )
@@ -140,11 +138,10 @@ def reviews_per_film(stream: DataFrame, result_path: str, checkpoint: str, trigg
     return _run(writer.option("checkpointLocation", checkpoint), trigger_once)
 
 
-def null_counts(stream: DataFrame, result_path: str, checkpoint: str, trigger_once: bool = True,
-                delay: str = DEDUP_DELAY) -> StreamingQuery:
+def null_counts(stream: DataFrame, result_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Running count of distinct reviews and of those with a null film or
     text."""
-    once = deduplicated(stream, delay=delay)
+    once = deduplicated(stream)
     counts = once.agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("film_id").isNull()).alias("film_id"),
@@ -161,16 +158,24 @@ def null_profile_table(result: DataFrame) -> DataFrame:
         for c in ("film_id", "review")
     ]
     rows = result.select(F.inline(F.array(*structs)))
-    return rows.withColumn("null_pct", F.col("null_count") * 100.0 / F.col("reviews"))
+    return rows.withColumn("null_pct", F.try_divide(F.col("null_count") * 100.0, F.col("reviews")))
 
 
 def ingest_files(stream: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str,
                  trigger_once: bool = True) -> StreamingQuery:
-    """Parse each micro-batch of whole export files and store good and bad
-    records; the stores are partitioned by file, so replaying a batch
-    replaces the same rows."""
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
-        ingest_deliveries(batch, raw_path, quarantine_path)
+    """Parse export files whose lines arrive in any number of micro-batches.
+
+    Arriving lines are stored by file and batch. A file that got new lines is
+    parsed again from all its lines, header included, and replaces its own
+    records; replaying a batch replaces the same rows."""
+    lines_path = f"{raw_path}_lines"
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select("line_no", "line", "file_name", F.lit(batch_id).alias("batch_id"))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name", "batch_id").parquet(lines_path))
+        stored = batch.sparkSession.read.schema(lines.schema).parquet(lines_path)
+        ingest_deliveries(stored.join(lines.select("file_name").distinct(), "file_name", "left_semi"), raw_path, quarantine_path)
 
     writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)

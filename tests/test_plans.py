@@ -56,14 +56,16 @@ def test_top_terms_limit_before_shuffle(spark, sf001):
 
 
 def test_upsert_reads_only_touched_buckets(spark, scratch):
-    from sentimill.operators.upsert import merge_latest
+    from sentimill.operators.upsert import merge_latest, touched_ranges
 
     schema = "review_id long, ingested_at long, review string"
     path = f"{scratch}/t"
-    merge_latest(spark, path, spark.createDataFrame([(i, 1, "a") for i in range(200)], schema), buckets=16)
-    merge_latest(spark, path, spark.createDataFrame([(3, 2, "b")], schema), buckets=16)
+    merge_latest(spark, path, spark.createDataFrame([(i, 1, "a") for i in range(200)], schema), keys_per_bucket=13)
+    merge_latest(spark, path, spark.createDataFrame([(3, 2, "b")], schema), keys_per_bucket=13)
     folders = spark.read.parquet(path).select("key_bucket").distinct().count()
     assert folders == 16
+    plan = _plan(touched_ranges(spark, path, [0, 3]))
+    assert "PartitionFilters: [key_bucket" in plan and touched_ranges(spark, path, [0, 3]).count() == 26
     got = {r.review_id: r.review for r in spark.read.parquet(path).collect()}
     assert len(got) == 200 and got[3] == "b" and got[4] == "a"
 

@@ -66,6 +66,7 @@ def test_restart_neither_loses_nor_doubles(spark, scratch):
 def test_landing_folder_ingest(spark, scratch):
     import os
 
+    from sentimill.sources.csv_lines import read_quarantine
     from sentimill.streaming import streams as st
 
     land = f"{scratch}/land"
@@ -81,6 +82,6 @@ def test_landing_folder_ingest(spark, scratch):
     st.ingest_landing_folder(spark, land, raw, bad, cp).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(raw).select("file_name", "line_no", "review", "sentiment").collect())
     assert got == [("a.csv", 2, "two\nlines", "positive"), ("b.csv", 2, "dull, long", "negative")]
-    assert [tuple(r) for r in spark.read.parquet(bad).select("file_name", "line_no", "n_fields").collect()] == [
+    assert [tuple(r) for r in read_quarantine(spark, bad).collect()] == [
         ("a.csv", 4, 1)
     ]

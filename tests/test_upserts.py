@@ -37,6 +37,6 @@ def test_merge_order_and_repeats(spark, scratch):
     old = spark.createDataFrame([(1, 3, "old"), (3, 2, "x")], schema)
     path = f"{scratch}/t"
     for batch in (new, old, new, old):
-        merge_latest(spark, path, batch, "review_id", "ingested_at", buckets=4)
+        merge_latest(spark, path, batch, "review_id", "ingested_at", keys_per_bucket=40)
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("review_id", "ingested_at", "review").collect())
     assert got == [(1, 5, "new"), (2, 1, None), (3, 2, "x")]
