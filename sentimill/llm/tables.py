@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentimill.session import work_dir
+from sentimill.session import remove_folder, work_dir
 
 # Lets Spark delete a query's shuffle files when the query ends; by default
 # they stay until the driver happens to collect its garbage.
@@ -42,8 +42,7 @@ def stored(df: DataFrame, label: str, replaces: DataFrame | None = None) -> Data
         spark.conf.set(SHUFFLE_CLEANUP, before)
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
     if replaces is not None:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(replaces))
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, _FOLDERS.pop(replaces))
     table = spark.read.schema(schema).parquet(path)
     _FOLDERS[table] = path
     return table
