@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, StringIndexer, Word2Vec
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.vectors import to_array, to_vector, vector_entries
-from sentimill.sources.tables import broadcast_if_bounded
+from sentimill.sources.tables import broadcast_if_bounded, has_at_most
 
 NUM_FEATURES = 250
 
@@ -86,6 +88,23 @@ def tfidf_entries(counts: DataFrame, weights: DataFrame, num_features: int = NUM
     return counts.join(w, "bucket").withColumn("tfidf", F.col("count") * F.col("idf")).drop("idf")
 
 
+def _mean_vector(vectors: DataFrame, dim: int):
+    """A column function from tokens to the mean of their vectors. The whole
+    table of ``vectors`` is collected, so callers check its size."""
+    rows = vectors.collect()
+    places = {r[0]: k for k, r in enumerate(rows)}
+    matrix = np.array([r[1] for r in rows], dtype=np.float64).reshape(-1, dim)
+    shared = vectors.sparkSession.sparkContext.broadcast((places, matrix))
+
+    @F.pandas_udf("array<double>")
+    def mean(tokens: pd.Series) -> pd.Series:
+        places, matrix = shared.value
+        known = ([places[t] for t in row if t in places] for row in tokens)
+        return pd.Series([matrix[k].sum(axis=0) / max(len(row), 1) for k, row in zip(known, tokens)])
+
+    return mean
+
+
 def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str, ...],
                      tokens_col: str = "tokens", out: str = "embedding", word_col: str = "word",
                      vector_col: str = "vector", max_broadcast_bytes: int = 256 << 20) -> DataFrame:
@@ -93,26 +112,23 @@ def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str,
     unknown tokens in the divisor; a row with no tokens or none known gets
     zeros. One output row per input row (a multiset stays a multiset).
 
-    Rows get a task-local id before their tokens are exploded; the word
-    table is broadcast only when its row count proves it smaller than
-    ``max_broadcast_bytes`` (otherwise the join is shuffled); the
-    vectors are summed per row by MLlib's ``Summarizer`` (one vector-valued
-    aggregate, partially combined inside each task), so the shuffle carries
-    one partial sum per row.
+    A word table whose row count proves it smaller than
+    ``max_broadcast_bytes`` goes to every worker, which computes its rows'
+    means without a shuffle. For a larger one, rows get a task-local id, their
+    tokens are exploded and joined with the table, and MLlib's ``Summarizer``
+    adds up the vectors, partially within each task.
     """
     dim = vectors.agg(F.max(F.size(vector_col))).first()[0]
     if dim is None:
         raise ValueError("the word-vector table is empty")
     zero = F.array_repeat(F.lit(0.0), dim)
-    # A row of the broadcast table is about one double per dimension plus
-    # the word; the row bound keeps the broadcast under max_broadcast_bytes.
-    vectors_max_rows = max(1, max_broadcast_bytes // (8 * dim + 64))
+    # A row of the table is about one double per dimension plus the word.
+    if has_at_most(vectors, max(1, max_broadcast_bytes // (8 * dim + 64))):
+        mean = _mean_vector(vectors.select(word_col, vector_col), dim)
+        return tokenized.select(*keep, mean(F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))).alias(out))
     rows = tokenized.select(*keep, tokens_col).withColumn("__row", F.monotonically_increasing_id())
     exploded = rows.select("__row", *keep, F.explode_outer(tokens_col).alias("__token"))
-    table = broadcast_if_bounded(
-        vectors.select(F.col(word_col).alias("__token"), F.col(vector_col).cast("array<double>").alias("__vec")),
-        vectors_max_rows,
-    )
+    table = vectors.select(F.col(word_col).alias("__token"), F.col(vector_col).cast("array<double>").alias("__vec"))
     joined = exploded.join(table, "__token", "left")
     sums = joined.groupBy("__row").agg(
         *[F.first(c).alias(c) for c in keep],

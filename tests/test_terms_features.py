@@ -72,6 +72,8 @@ def test_embedding_hand_case(spark):
         "id int, tokens array<string>",
     )
     got = sorted((r.id, r.embedding) for r in fx.embed_with_table(rows, vecs, ("id",)).collect())
+    joined = fx.embed_with_table(rows, vecs, ("id",), max_broadcast_bytes=0)
+    assert sorted((r.id, r.embedding) for r in joined.collect()) == got
     assert got == [(1, [1.0, 2.0]), (2, [0.0, 0.0]), (3, [0.0, 0.0]), (3, [0.0, 0.0]), (4, [5 / 3, 3.0])]
 
 
