@@ -198,19 +198,22 @@ def ingest_deliveries(lines: DataFrame, raw_path: str, quarantine_path: str) ->
     Both tables are partitioned by file and written with dynamic partition
     overwrite: loading a file again replaces only that file's partition
     with the same rows, so re-ingesting changes nothing and other files are
-    untouched. A file without bad records gets one quarantine row without a
-    line number, which clears those of an earlier delivery;
-    ``read_quarantine`` leaves such rows out.
+    untouched. A file without good or without bad records gets one row
+    without a line number there, which clears those of an earlier delivery;
+    ``read_raw`` and ``read_quarantine`` leave such rows out.
     """
     parsed = scan(lines, multiline=True).persist(StorageLevel.DISK_ONLY)
     good = parsed.where(F.col("n_fields") == F.col("expected_fields")).select(*OUTPUT)
     is_bad = F.col("n_fields") != F.col("expected_fields")
     bad = parsed.where(is_bad).select("file_name", "line_no", "n_fields")
-    clean = parsed.groupBy("file_name").agg(F.max(is_bad).alias("any")).where(~F.col("any")).select(
-        "file_name", F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("int").alias("n_fields")
-    )
+    files = lines.select("file_name").distinct()
+
+    def complete(part: DataFrame) -> DataFrame:
+        absent = files.join(part.select("file_name").distinct(), "file_name", "left_anti")
+        return part.unionByName(absent, allowMissingColumns=True)
+
     try:
-        for df, path in ((good, raw_path), (bad.unionByName(clean), quarantine_path)):
+        for df, path in ((complete(good), raw_path), (complete(bad), quarantine_path)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("file_name").parquet(path))
     finally:
@@ -221,7 +224,7 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     """The stored good records. The explicit schema keeps file names such as
     ``0012`` text."""
     schema = "line_no int, review string, sentiment string, file_name string"
-    return spark.read.schema(schema).parquet(raw_path).select(*OUTPUT)
+    return spark.read.schema(schema).parquet(raw_path).where(F.col("line_no").isNotNull()).select(*OUTPUT)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -52,6 +52,9 @@ def test_corrected_file_leaves_no_quarantine(spark, scratch):
         lines = spark.createDataFrame([("f", 1, "review,sentiment"), ("f", 2, second), ("f", 3, "b,negative")], schema)
         csv_lines.ingest_deliveries(lines, f"{scratch}/raw", f"{scratch}/bad")
         assert csv_lines.read_quarantine(spark, f"{scratch}/bad").count() == bad
+        assert csv_lines.read_raw(spark, f"{scratch}/raw").count() == 2 - bad
+    csv_lines.ingest_deliveries(lines.where("line_no = 1"), f"{scratch}/raw", f"{scratch}/bad")
+    assert csv_lines.read_raw(spark, f"{scratch}/raw").count() == 0
 
 
 def test_results_follow_new_deliveries(spark, sf0001, scratch):
