@@ -21,7 +21,10 @@ from sentimill.jobs.features import idf_ctes
 from sentimill.jobs.sqltext import KEPT, KEPT_TOKENS_CTE
 from sentimill.jobs.terms import EXPLODED_CTES
 from sentimill.operators import split
-from sentimill.operators.corpus import kept_rows
+from sentimill.operators.corpus import CLASSES, kept_rows
+from sentimill.operators.features import NUM_FEATURES
+from sentimill.operators.terms import leading_words
+from sentimill.operators.upsert import latest_per_key
 from sentimill.plans import evaluate as ev
 from sentimill.plans.featurize import FEATURE_SETS, FeaturizeOutput, audit_facts, featurize
 from sentimill.plans.run import labelled_texts, run
@@ -138,15 +141,19 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.coefficient_table(spark, hashed_training(spark, data_dir).best_model)
 
 
+def explain_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's weight of each hash bucket for each class, with the
+    bucket's most frequent word and how much of the bucket that word is."""
+    f = featurized(spark, data_dir, ("hashed_tf",))
+    weights = ev.class_weights(spark, hashed_training(spark, data_dir).best_model, f.labels, NUM_FEATURES)
+    words = broadcast_if_bounded(leading_words(spark.read.parquet(f.tokens_path), NUM_FEATURES), NUM_FEATURES)
+    return weights.join(words, "bucket", "left").select("sentiment", "bucket", "weight", "word", "word_share")
+
+
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unpenalised fit (at most 100 iterations) on the train rows."""
     train = _hashed_rows(spark, data_dir).where(split.side("review_id") == "train").select("label", "features")
-    train = ev.training_layout(train, train.count()).persist()
-    try:
-        model = ev.logistic_regression().estimator.fit(train)
-    finally:
-        train.unpersist()
-    return ev.coefficient_table(spark, model)
+    return ev.coefficient_table(spark, ev.fit_once(train))
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,8 +232,8 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of the tuned classifier on each feature set."""
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Where the comparison table and the tuned models of all feature sets are stored."""
     state = corpus_state(spark, data_dir)
 
     def build():
@@ -235,8 +242,35 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         table, _ = ev.compare_feature_sets(spark, f.set_paths, models, None, f.featurizer_paths, f.labels)
         target = work_dir(spark, "compare_feature_sets", data_dir, state)
         table.write.mode("overwrite").parquet(target)
-        return target
-    return spark.read.parquet(_once(spark, ("compare", data_dir, state), build))
+        return target, models
+    return _once(spark, ("compare", data_dir, state), build)
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the tuned classifier on each feature set."""
+    return spark.read.parquet(feature_set_comparison(spark, data_dir)[0])
+
+
+def film_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each film was received: the classes of its labelled reviews, latest
+    versions only, and those that the best saved model predicts for its
+    unlabelled ones."""
+    table, models = feature_set_comparison(spark, data_dir)
+    best = spark.read.parquet(table).orderBy(F.col("accuracy_pct").desc(), "feature_set").first()
+    model = PipelineModel.load(f"{models}/{best.classifier}_{best.feature_set}")
+    incoming = tables.incoming_reviews(spark, data_dir).select("review_id", "film_id", "review").where(F.col("review").isNotNull())
+    predicted = ev.score_text(model, incoming, ("review_id", "film_id")).dropDuplicates(["review_id"])
+    labelled = latest_per_key(tables.reviews(spark, data_dir).select(*KEY, "film_id", "sentiment"))
+    classes = labelled.select("film_id", F.lit("labelled").alias("origin"), "sentiment").unionByName(
+        predicted.select("film_id", F.lit("predicted").alias("origin"), F.col("predicted_sentiment").alias("sentiment"))
+    )
+    names = [f"{origin}_{c}" for origin in ("labelled", "predicted") for c in CLASSES]
+    wanted = F.concat_ws("_", "origin", "sentiment")
+    per_film = classes.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(*(F.count_if(wanted == n).alias(n) for n in names))
+    films = tables.films(spark, data_dir).select("film_id", "title").join(per_film, "film_id", "left").fillna(0, subset=names)
+    positive = F.col("labelled_positive") + F.col("predicted_positive")
+    negative = F.col("labelled_negative") + F.col("predicted_negative")
+    return films.withColumn("positive_share", F.try_divide(positive, positive + negative))
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,15 @@ def bucket_collisions(tokenized: DataFrame, num_features: int = 250, tokens_col:
     )
 
 
+def leading_words(tokenized: DataFrame, num_features: int = 250, tokens_col: str = "tokens") -> DataFrame:
+    """Per hash bucket: its most frequent ``word``, ties to the first in string
+    order, and that word's share of all occurrences in the bucket."""
+    hashed = token_bucket(token_occurrences(tokenized, tokens_col), "token", "bucket", num_features)
+    first = F.min(F.struct((-F.col("occurrences")).alias("less"), "token"))
+    leading = hashed.groupBy("bucket").agg(first.alias("top"), F.sum("occurrences").alias("n"))
+    return leading.select("bucket", F.col("top.token").alias("word"), (-F.col("top.less") / F.col("n")).alias("word_share"))
+
+
 def oov_rate(tokenized: DataFrame, words: DataFrame, word_col: str = "word", class_col: str = "sentiment",
              tokens_col: str = "tokens", words_max_rows: int = 1_000_000) -> DataFrame:
     """Per class value: token occurrences, occurrences found in ``words``,

@@ -20,10 +20,10 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.formatting import format_score
@@ -57,6 +57,13 @@ def logistic_regression(max_iters: Sequence[int] = (10, 15, 20), max_iter: int =
     return ClassifierSpec("LogisticRegression", lr, grid, lr.maxIter)
 
 
+def naive_bayes(smoothing: Sequence[float] = (0.5, 1.0, 2.0)) -> ClassifierSpec:
+    """Multinomial naive Bayes tuned over its smoothing. Features may not be
+    negative, which holds for all stored feature sets."""
+    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial")
+    return ClassifierSpec("NaiveBayes", nb, ParamGridBuilder().addGrid(nb.smoothing, list(smoothing)).build(), nb.smoothing)
+
+
 @dataclass
 class TrainOutcome:
     feature_set: str
@@ -86,10 +93,14 @@ def training_layout(df: DataFrame, n_rows: int, rows_per_partition: int = TRAIN_
     return df.coalesce(target)
 
 
-def with_side_and_fold(df: DataFrame, n_folds: int = 2, train_pct: int = 70) -> DataFrame:
-    return df.withColumn("side", split.side("review_id", train_pct)).withColumn(
-        "fold", split.fold("review_id", n_folds)
-    )
+def fit_once(train: DataFrame, estimator: Estimator | None = None):
+    """One fit without tuning, by default of unpenalised logistic regression
+    with at most 100 iterations. The rows are persisted meanwhile."""
+    train = training_layout(train, train.count()).persist()
+    try:
+        return (estimator or logistic_regression().estimator).fit(train)
+    finally:
+        train.unpersist()
 
 
 def tune(train: DataFrame, spec: ClassifierSpec, n_folds: int = 2, parallelism: int = 3, seed: int = 11):
@@ -103,6 +114,11 @@ def tune(train: DataFrame, spec: ClassifierSpec, n_folds: int = 2, parallelism:
     return cv.fit(train)
 
 
+def parameter_name(spec: ClassifierSpec) -> str:
+    """The tuned parameter's name in snake case."""
+    return re.sub("([A-Z])", r"_\1", spec.grid_param.name).lower() if spec.grid_param is not None else "setting"
+
+
 def grid_table(spark: SparkSession, spec: ClassifierSpec, cv_model) -> DataFrame:
     """One row per grid setting: its value under the parameter's name, mean F1 over folds and whether
     it was chosen (the first best, so the smallest value among equals)."""
@@ -112,11 +128,10 @@ def grid_table(spark: SparkSession, spec: ClassifierSpec, cv_model) -> DataFrame
     for i, pm in enumerate(spec.grid):
         value = pm[spec.grid_param] if spec.grid_param is not None else i
         rows.append((value, float(scores[i]), i == best))
-    name = re.sub("([A-Z])", r"_\1", spec.grid_param.name).lower() if spec.grid_param is not None else "setting"
     kinds = {type(r[0]) for r in rows}
     kind = "int" if kinds == {int} else "double" if kinds <= {int, float} else "string"
     cast = {"int": int, "double": float, "string": str}[kind]
-    return spark.createDataFrame([(cast(v), *r) for v, *r in rows], f"{name} {kind}, mean_f1 double, chosen boolean")
+    return spark.createDataFrame([(cast(v), *r) for v, *r in rows], f"{parameter_name(spec)} {kind}, mean_f1 double, chosen boolean")
 
 
 def coefficient_table(spark: SparkSession, model) -> DataFrame:
@@ -131,6 +146,18 @@ def coefficient_table(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(rows, "class_index int, feature_index int, weight double")
 
 
+def class_weights(spark: SparkSession, model, labels: Sequence[str], num_features: int) -> DataFrame:
+    """What each bucket adds to each class, as ``(sentiment, bucket, weight)``.
+    A binomial model's one row of coefficients speaks for the second class and,
+    negated, for the first."""
+    matrix = model.coefficientMatrix.toArray()
+    if len(matrix) == 1:
+        matrix = [-matrix[0], matrix[0]]
+    # Adding zero turns a negative zero into zero.
+    rows = [(name, j, float(weights[j]) + 0.0) for name, weights in zip(labels, matrix) for j in range(num_features)]
+    return spark.createDataFrame(rows, "sentiment string, bucket int, weight double")
+
+
 def with_probability(pred: DataFrame) -> DataFrame:
     """The probability of the predicted label (the largest one)."""
     return pred.withColumn("probability", F.array_max(to_array("probability")))
@@ -147,17 +174,20 @@ def train_evaluate(
     n_folds: int = 2,
     train_pct: int = 70,
     parallelism: int = 3,
+    side: Column | None = None,
 ) -> TrainOutcome:
     """Tune, refit, score and save one classifier on one feature set.
 
-    ``features`` holds ``review_id, label, features``. The training rows are
+    ``features`` holds ``review_id, label, features``. ``side`` tells 'train'
+    from 'test' rows, by default by review id. The training rows are
     persisted for the grid search (each fit reads them once per iteration)
     and released at the end. The saved model is ``<classifier>_<set>`` under
     ``model_root``: the text featurizer stages (when ``featurizer_path`` is
     given), the tuned classifier and the label decoder; a linear model's
     coefficients are stored beside it as ``<classifier>_<set>_coefficients``.
     """
-    rows = with_side_and_fold(features.select("review_id", "label", "features"), n_folds, train_pct)
+    side = split.side("review_id", train_pct) if side is None else side
+    rows = features.select("label", "features", side.alias("side"), split.fold("review_id", n_folds).alias("fold"))
     counts = rows.agg(F.count_if(F.col("side") == "train").alias("tr"), F.count_if(F.col("side") == "test").alias("te")).first()
     train = rows.where(F.col("side") == "train").select("label", "features", "fold")
     train = training_layout(train, int(counts.tr)).persist(StorageLevel.MEMORY_AND_DISK)

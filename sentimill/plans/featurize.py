@@ -17,7 +17,9 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.functions.text import STOP_WORDS
+from sentimill.functions.text import (
+    NOT_ASCII_LETTER_OR_SPACE, NOT_LETTER_RUN, SELF_CLOSING_MARKUP, SPACE_RUN, STOP_WORDS, TAG,
+)
 from sentimill.operators import features as fx
 from sentimill.operators import split
 from sentimill.operators.corpus import CLASSES, kept_rows
@@ -27,27 +29,26 @@ from sentimill.sources.tables import spread
 FEATURE_SETS = ("hashed_tf", "tfidf", "word2vec")
 KEY = ("review_id", "ingested_at")
 
-# The standard cleaning as one Spark SQL expression for a SQLTransformer, so
-# that a saved model carries its own cleaning. The newline and carriage
-# return inside the character class are literal characters.
-# A null text gives no words (never null), because the stop-word stage
-# cannot take a null and Spark may evaluate it before a null filter. The
-# letters pattern is the fast form of [^A-Za-z ]+ (see functions.text); it
-# is assembled with char() so that the SQL text holds no backslash and
-# reads the same under either string-literal escaping setting.
-_NOT_LETTER_SQL = "concat('[', char(0), '-', char(31), '!-@', char(92), '[-`{{-', char(92), 'x{{10FFFF}}]+')"
-_WORDS_SQL = (
-    "coalesce(filter(split(lower(regexp_replace(regexp_replace("
-    "CASE WHEN instr({c}, '/>') > 0 THEN regexp_replace({c}, '<[^\n\r]*/>', '') ELSE {c} END, "
-    + _NOT_LETTER_SQL + ", ''), ' {{2,}}', ' ')), ' '), w -> w <> ''), array())"
-)
-
-
-def text_stages(text_col: str = "review", tokens_col: str = "tokens", words_col: str = "words") -> list:
-    """Transformers from raw text to standard tokens: clean and split into
-    ``words`` (SQLTransformer), then drop stop words into ``tokens``
-    (StopWordsRemover)."""
-    sql = SQLTransformer(statement=f"SELECT *, {_WORDS_SQL.format(c=text_col)} AS {words_col} FROM __THIS__")
+# The cleanings of functions.text as Spark SQL for a SQLTransformer, so that a
+# saved model carries its own; {c} is the text column.
+CLEANING_SQL = {
+    "standard": (
+        f"lower(regexp_replace(regexp_replace(CASE WHEN instr({{c}}, '/>') > 0 THEN regexp_replace({{c}}, r'{SELF_CLOSING_MARKUP}', '') "
+        f"ELSE {{c}} END, r'{NOT_ASCII_LETTER_OR_SPACE}', ''), r'{SPACE_RUN}', ' '))"
+    ),
+    "safe": f"trim(lower(regexp_replace(replace(regexp_replace({{c}}, r'{TAG}', ' '), char(39), ''), r'{NOT_LETTER_RUN}', ' ')))",
+}
+
+
+def text_stages(text_col: str = "review", tokens_col: str = "tokens", words_col: str = "words", cleaning: str = "standard") -> list:
+    """Transformers from raw text to tokens: clean and split into ``words``
+    (SQLTransformer), then drop stop words into ``tokens`` (StopWordsRemover).
+
+    A null text gives no words (never null), because the stop-word stage cannot
+    take a null and Spark may evaluate it before a null filter."""
+    cleaned = CLEANING_SQL[cleaning].replace("{c}", text_col)
+    words = f"coalesce(filter(split({cleaned}, ' '), w -> w <> ''), array())"
+    sql = SQLTransformer(statement=f"SELECT *, {words} AS {words_col} FROM __THIS__")
     stop = StopWordsRemover(inputCol=words_col, outputCol=tokens_col, stopWords=list(STOP_WORDS), caseSensitive=False)
     return [sql, stop]
 
@@ -92,12 +93,12 @@ def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "
 
 
 def write_token_table(reviews: DataFrame, out: str, text_col: str = "review", class_col: str = "sentiment",
-                      extra: tuple[str, ...] = ()) -> str:
+                      extra: tuple[str, ...] = (), cleaning: str = "standard") -> str:
     """Keep complete rows, tokenize them and write the token table
     ``(review_id, ingested_at, <class>, tokens, ...)``; returns its path.
     The raw text is read once, here."""
     kept = spread(kept_rows(reviews.select(*KEY, text_col, class_col, *extra), (text_col, class_col)))
-    tokenized = PipelineModel(text_stages(text_col, "tokens")).transform(kept)
+    tokenized = PipelineModel(text_stages(text_col, "tokens", cleaning=cleaning)).transform(kept)
     path = f"{out}/tokens"
     tokenized.drop(text_col, "words").write.mode("overwrite").parquet(path)
     return path
@@ -111,12 +112,14 @@ def featurize(
     fit_scope: str = "all",
     w2v: fx.Word2VecSettings | None = None,
     num_features: int = fx.NUM_FEATURES,
+    cleaning: str = "standard",
 ) -> FeaturizeOutput:
     """Build the requested feature sets from raw reviews and store them.
 
     ``fit_scope="all"`` fits IDF, word vectors and the scaler on every kept
     row (the default); ``"train"`` fits them on the train side of
     the review-id split only, so held-out rows never shape the features.
+    ``cleaning`` is "standard" or "safe" (see ``functions.text``).
     Each stored set holds ``review_id, ingested_at, sentiment, features``
     (plus ``rawfeatures`` for TF-IDF) under ``label=<value>`` folders; the
     run facts (rows read, nulls, rows kept, class sizes) are stored too.
@@ -126,7 +129,7 @@ def featurize(
     result = FeaturizeOutput(root=out, tokens_path="")
     result.audit_path = f"{out}/run_audit"
     audit_facts(reviews.select("review", "sentiment")).write.mode("overwrite").parquet(result.audit_path)
-    tokens_path = write_token_table(reviews, out)
+    tokens_path = write_token_table(reviews, out, cleaning=cleaning)
     stored = spark.read.parquet(tokens_path)
     # The label order is fitted on the stored class column (a narrow
     # columnar read), not on the raw text a second time.
@@ -159,7 +162,7 @@ def featurize(
         path = f"{out}/sets/{name}"
         write_partitioned(featurizer.transform(tokens).select(*base, *cols), path, "label")
         result.set_paths[name] = path
-        full = PipelineModel(text_stages("review", "tokens") + stages)
+        full = PipelineModel(text_stages("review", "tokens", cleaning=cleaning) + stages)
         fpath = f"{out}/featurizers/{name}"
         full.write().overwrite().save(fpath)
         result.featurizer_paths[name] = fpath

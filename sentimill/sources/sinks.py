@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +42,25 @@ def save_model(model, path: str) -> str:
     """Save any MLlib model, replacing an earlier copy."""
     model.write().overwrite().save(path)
     return path
+
+
+def serve_model(spark: SparkSession, model_path: str, service: str) -> None:
+    """Copy a saved pipeline to ``service``/current. The one that was there
+    moves to ``service``/previous first, for a return to it."""
+    current = f"{service}/current"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(current)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        save_model(PipelineModel.load(current), f"{service}/previous")
+    save_model(PipelineModel.load(model_path), current)
+
+
+def write_training_csv(corpus: DataFrame, path: str, columns: tuple[str, ...] = ("review", "sentiment")) -> None:
+    """Write complete rows as headed CSV with doubled quotes, one record per
+    line, replacing an earlier export. Each line break in a field becomes a
+    space; rows with a null or empty field are left out, as CSV cannot tell the
+    two apart."""
+    rows = corpus.select(*(F.regexp_replace(c, r"\r\n|\n|\r", " ").alias(c) for c in columns))
+    for c in columns:
+        rows = rows.where(F.col(c) != "")
+    (rows.write.mode("overwrite").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path, header=True, quote='"', escape='"'))
