@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentimill.llm.decontaminate import drop_contaminated
 from sentimill.llm.exact_dedup import drop_exact_copies
+from sentimill.llm.jobs import judged_examples
 from sentimill.llm.packing import pack
 from sentimill.llm.quality import drop_low_quality
 from sentimill.llm.simhash import drop_near_copies
@@ -19,7 +20,7 @@ from sentimill.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without noisy, repetitive and abusive documents."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, examples=judged_examples(spark, data_dir))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,9 +54,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def judged_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that people have judged; toxic ones count as bad."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, what speaks against it, and whether it is kept."""
-    return score_quality(read_table(spark, data_dir, "documents"))
+    return score_quality(read_table(spark, data_dir, "documents"), examples=judged_examples(spark, data_dir))
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,13 +45,31 @@ def test_benchmark_searched_in_several_passes(spark, sf0001, monkeypatch):
 
 def test_quality_agrees_with_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    judged = score_quality(docs).select("doc_id", "kept").join(labels, "doc_id").withColumn("good", F.expr("quality = 1 AND toxic = 0"))
+    labels = labels.select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    judged = score_quality(docs, examples=labels.where(~held_out)).select("doc_id", "kept").join(labels.where(held_out), "doc_id")
     right = judged.groupBy("good").agg(F.avg((F.col("kept") == F.col("good")).cast("double"))).collect()
     share = dict(map(tuple, right))
     assert share[True] > 0.95 and share[False] > 0.7  # some labels are wrong on purpose
     assert drop_low_quality(docs).columns == docs.columns
 
 
+def test_examples_teach_words_of_any_language(spark):
+    # made-up words; those that begin with "grobian" stand for abuse
+    def text(k, bad):
+        return " ".join(f"wort{(k * 7 + j) % 40}" for j in range(12)) + (f" grobian{k % 9} grobianx{k % 5}" if bad else "")
+
+    rows = [(k, text(k, k % 5 == 0), k % 5 != 0) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    unseen = F.col("doc_id") % 2 == 1
+    judged = score_quality(docs.drop("good"), examples=docs.where(~unseen)).join(docs, "doc_id").where(unseen)
+    assert judged.where("kept != good").count() == 0 < judged.where("NOT kept").count()
+    same = docs.where("good")  # nothing to learn from one kind, from nulls or from an empty table
+    odd = spark.createDataFrame([(None, True), (1, None), (2, False), (2, True)], "doc_id long, good boolean")
+    for examples in (same, odd, docs.limit(0)):
+        assert score_quality(same, examples=examples).where("NOT kept").isEmpty()
+
+
 def test_quality_of_odd_tables(spark):
     schema = "doc_id long, text string, quality int"
     assert score_quality(spark.createDataFrame([], schema)).count() == 0
