@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import join_by_key, keyed_texts, stored
+from .tables import join_by_key, keyed_texts, rows_with_keys, stored
 
 WINDOW_WORDS = 13
 # Benchmark text searched for in one pass; more takes further passes.
@@ -162,11 +162,11 @@ def _search(phrases: Phrases, frequency: np.ndarray, slack: int | None, near_ter
     return search
 
 
-def contamination(
+def _contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    id_col: str,
+    text_col: str,
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = WINDOW_WORDS,
@@ -174,27 +174,7 @@ def contamination(
     slack: int | None = None,
     near_terms: int = 4,
 ) -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_hit`` (words inside a phrase
-    of the benchmark), ``item_ids`` (items with such a phrase, sorted as
-    strings), ``near_item_ids`` and ``contaminated``.
-
-    A phrase is ``window`` consecutive words of an item, or the whole item if
-    it has fewer. A document is contaminated when phrases cover at least
-    one in ``one_in`` of its words. With ``slack`` set, ``near_item_ids`` lists
-    items of which the ``near_terms`` rarest words of a phrase all lie, in any
-    order, within ``window + slack`` words of the rarest; otherwise it is empty.
-
-    The corpus is indexed once: each text keeps, for every benchmark word, the
-    positions where it occurs. A phrase starts from the postings of its rarest
-    word, shifted by that word's place in the phrase, and intersects them with
-    those of its next rarest word until all agree. The index is split by text,
-    so frequent words burden no single task. A benchmark larger than
-    ``PASS_BYTES`` is searched for in several passes over the corpus.
-
-    Null texts have no words, and items without words match nothing. Items that
-    share an id count as one; a null item id reads as the empty string. Rows
-    that repeat id and text each get their row. Other columns are ignored.
-    """
+    """``contamination`` with each row's ``_id`` and ``_text_hash`` in place of ``doc_id``."""
     texts = keyed_texts(docs, id_col, text_col)
     items = benchmark.select(
         F.coalesce(F.col(f"`{item_col}`").cast("string"), F.lit("")).alias("item"), F.col(f"`{item_text_col}`").alias("text")
@@ -216,7 +196,7 @@ def contamination(
     empty = F.array().cast("array<string>")
     if not found:
         return sizes.select(
-            F.col("_id").alias("doc_id"), "n_words", F.lit(0).cast("long").alias("n_hit"), empty.alias("item_ids"),
+            *KEY, "n_words", F.lit(0).cast("long").alias("n_hit"), empty.alias("item_ids"),
             empty.alias("near_item_ids"), F.lit(False).alias("contaminated"),
         )
     by_text = reduce(DataFrame.unionByName, found).groupBy(*KEY).agg(
@@ -235,14 +215,51 @@ def contamination(
     hits = by_text.select(*KEY, covered.alias("n_hit"), "items", "near")
     n_hit = F.coalesce("n_hit", F.lit(0))
     return join_by_key(sizes, hits, "left").select(
-        F.col("_id").alias("doc_id"), "n_words", n_hit.alias("n_hit"),
+        *KEY, "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", empty).alias("item_ids"), F.coalesce("near", empty).alias("near_item_ids"),
         ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"),
     )
 
 
+def contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window: int = WINDOW_WORDS,
+    one_in: int = 20,
+    slack: int | None = None,
+    near_terms: int = 4,
+) -> DataFrame:
+    """One row per document: ``doc_id, n_words, n_hit`` (words inside a phrase
+    of the benchmark), ``item_ids`` (items with such a phrase, sorted as
+    strings), ``near_item_ids`` and ``contaminated``.
+
+    A phrase is ``window`` consecutive words of an item, or the whole item if
+    it has fewer. A document is contaminated when phrases cover at least
+    one in ``one_in`` of its words. With ``slack`` set, ``near_item_ids`` lists
+    items of which the ``near_terms`` rarest words of a phrase all lie, in any
+    order, within ``window + slack`` words of the rarest; otherwise it is empty.
+
+    The corpus is indexed once: each text keeps, for every benchmark word, the
+    positions where it occurs. A phrase starts from the postings of its rarest
+    word, shifted by that word's place in the phrase, and intersects them with
+    those of its next rarest word until all agree. The index is split by text,
+    so frequent words burden no single task. A benchmark larger than
+    ``PASS_BYTES`` is searched for in several passes over the corpus.
+
+    Null texts have no words, and items without words match nothing. Items that
+    share an id count as one; a null item id reads as the empty string. Rows
+    that repeat id and text each get their row. Other columns are ignored.
+    """
+    found = _contamination(docs, benchmark, id_col, text_col, item_col, item_text_col, window, one_in, slack, near_terms)
+    return found.withColumnRenamed("_id", "doc_id").drop("_text_hash")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without contaminated documents, all columns unchanged. Rows
-    that share an id with a contaminated one go too."""
-    bad = contamination(docs, benchmark, id_col, text_col, **options).filter("contaminated").select("doc_id").distinct()
-    return docs.join(bad, docs[id_col].eqNullSafe(bad["doc_id"]), "left_anti")
+    """``docs`` without contaminated documents, all columns unchanged. Each
+    text is judged by itself, also where ids repeat or are null."""
+    bad = _contamination(docs, benchmark, id_col, text_col, **options).filter("contaminated").select(*KEY).distinct()
+    return rows_with_keys(docs, bad, id_col, text_col, "left_anti")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import keyed_texts, stored
+from .tables import keyed_texts, rows_with_keys, stored
 from .weak_labels import weak_labels
 
 # Common English insults. One of them marks abuse more surely than a share would.
@@ -133,27 +133,10 @@ def _fit_scorer(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=[hashing, scorer]).fit(rows)
 
 
-def score_quality(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    fit_rows: int = FIT_ROWS,
-    examples: DataFrame | None = None,
-    good_col: str = "good",
+def _scored(
+    docs: DataFrame, id_col: str, text_col: str, fit_rows: int = FIT_ROWS, examples: DataFrame | None = None, good_col: str = "good"
 ) -> DataFrame:
-    """One row per document: ``doc_id, quality`` (0 to 1), ``objections`` of
-    the heuristics, and ``kept``: quality of one half or more.
-
-    All documents vote on how far each heuristic can be trusted. The linear
-    scorer is fitted on about ``fit_rows`` documents, chosen by a hash of their
-    text. ``examples`` are documents that people have judged, by id and a boolean
-    ``good_col``; words that tell their bad ones from the good, learned from about
-    ``fit_rows`` of them, serve two more heuristics, which also find abuse in
-    languages without a list. Where the documents are all good or all bad there is nothing to learn, and the
-    weak label itself is the quality. Null counts as empty, and an empty text
-    meets no objection. Repeated rows each get their row. Other columns are
-    ignored.
-    """
+    """``score_quality`` with each row's ``_id`` and ``_text_hash`` in place of ``doc_id``."""
     texts = keyed_texts(docs, id_col, text_col)
     telling = frozenset() if examples is None else telling_words(texts, examples, id_col, good_col, fit_rows)
     read = stored(_with_words(texts, telling), "quality_words")
@@ -178,13 +161,36 @@ def score_quality(
     raised = F.array_compact(F.array(*(
         F.when(F.substring("votes", k + 1, 1) == "1", F.lit(h)) for k, h in enumerate(HEURISTICS)
     )))
-    return labelled.select(
-        F.col("_id").alias("doc_id"), quality.alias("quality"), raised.alias("objections"), (quality >= 0.5).alias("kept")
-    )
+    return labelled.select("_id", "_text_hash", quality.alias("quality"), raised.alias("objections"), (quality >= 0.5).alias("kept"))
+
+
+def score_quality(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    fit_rows: int = FIT_ROWS,
+    examples: DataFrame | None = None,
+    good_col: str = "good",
+) -> DataFrame:
+    """One row per document: ``doc_id, quality`` (0 to 1), ``objections`` of
+    the heuristics, and ``kept``: quality of one half or more.
+
+    All documents vote on how far each heuristic can be trusted. The linear
+    scorer is fitted on about ``fit_rows`` documents, chosen by a hash of their
+    text. ``examples`` are documents that people have judged, by id and a boolean
+    ``good_col``; words that tell their bad ones from the good, learned from about
+    ``fit_rows`` of them, serve two more heuristics, which also find abuse in
+    languages without a list. Where the documents are all good or all bad there is nothing to learn, and the
+    weak label itself is the quality. Null counts as empty, and an empty text
+    meets no objection. Repeated rows each get their row. Other columns are
+    ignored.
+    """
+    scored = _scored(docs, id_col, text_col, fit_rows, examples, good_col)
+    return scored.withColumnRenamed("_id", "doc_id").drop("_text_hash")
 
 
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without those that the scorer rejects, all columns unchanged.
-    Rows that share an id with a rejected one go too."""
-    bad = score_quality(docs, id_col, text_col, **options).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(bad, docs[id_col].eqNullSafe(bad["doc_id"]), "left_anti")
+    Each text is judged by itself, also where ids repeat or are null."""
+    bad = _scored(docs, id_col, text_col, **options).filter("NOT kept").select("_id", "_text_hash").distinct()
+    return rows_with_keys(docs, bad, id_col, text_col, "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import keyed_texts, stored
+from .tables import keyed_texts, rows_with_keys, stored
 
 BITS = 64
 # Hashes whose bits are summed at once, to bound memory on long texts.
@@ -266,6 +266,18 @@ def near_links(fps: DataFrame, max_bits: int, bucket_rows: int = BUCKET_ROWS) ->
     return rows.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(_bucket_links(max_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``_id, _text_hash, fp, root, component_id`` for each document; ``root``
+    is the smallest fingerprint of its group."""
+    prints = stored(fingerprints(keyed_texts(docs, id_col, text_col), shingle_words), "fingerprints")
+    by_fp = stored(prints.groupBy("fp").agg(F.min("_id").alias("least")), "distinct_fingerprints")
+    roots = components(near_links(by_fp, max_bits)).withColumnRenamed("node", "fp")
+    rooted = by_fp.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    # Stored, so that the join can split a group with very many fingerprints.
+    least = stored(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "smallest_ids")
+    return prints.join(rooted.join(least, "root").select("fp", "root", "component_id"), "fp")
+
+
 def simhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -279,14 +291,7 @@ def simhash_groups(
     Repeated rows each get their row. Null ids get a component's smallest
     other id, or null when it has none. Other columns are ignored.
     """
-    prints = stored(fingerprints(keyed_texts(docs, id_col, text_col), shingle_words), "fingerprints")
-    by_fp = stored(prints.groupBy("fp").agg(F.min("_id").alias("least")), "distinct_fingerprints")
-    roots = components(near_links(by_fp, max_bits)).withColumnRenamed("node", "fp")
-    rooted = by_fp.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    # Stored, so that the join can split a group with very many fingerprints.
-    least = stored(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "smallest_ids")
-    groups = rooted.join(least, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
         F.col("_id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -294,8 +299,17 @@ def simhash_groups(
 def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """``docs`` with the smallest id of each group, all columns unchanged.
-    Rows with a null id stay only where their whole group has none."""
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["doc_id"]), "left_semi")
+    """``docs`` with one row of each group, all columns unchanged: the one with
+    the smallest id. A null id is the last choice; where ids repeat or are all
+    null, a hash of the text decides."""
+    key = ["_id", "_text_hash"]
+    grouped = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    # Counted first: rows that repeat both id and text share a key.
+    keys = grouped.groupBy("root", *key).agg(F.count(F.lit(1)).alias("n"))
+    first = keys.groupBy("root").agg(F.min(F.struct(F.isnull("_id").alias("no_id"), *key, "n")).alias("first"))
+    kept = stored(first.select("first.*").drop("no_id"), "near_kept")
+    rows = rows_with_keys(docs, kept, id_col, text_col, "left_semi")
+    if kept.filter("n > 1").isEmpty():
+        return rows
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    return rows.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")

@@ -100,6 +100,15 @@ def test_near_copies(docs):
     assert ordered(map(tuple, simhash.simhash_groups(docs).collect())) == ordered(expected)
 
 
+def test_one_row_of_each_near_copy_group_stays(spark):
+    other = "seven cats watch closely while rain falls over the old harbour"
+    rows = [(None, "same  words here"), (None, "Same words here"), (5, "same words  here"), (5, "same words   here")]
+    rows += [(None, other), (None, other.upper()), (None, f" {other}"), (6, None), (6, ""), (6, ""), (5, "a text with a repeated id")]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = collections.Counter((r.doc_id, " ".join((r.text or "").lower().split())) for r in left)
+    assert found == {(5, "same words here"): 1, (None, other): 1, (6, ""): 1, (5, "a text with a repeated id"): 1}
+
+
 def test_near_links_with_crowded_buckets(spark):
     """Links connect the same fingerprints whether or not buckets are split."""
     draw = random.Random(3)

@@ -36,6 +36,16 @@ def test_phrases_of_a_benchmark(spark):
     assert contamination(docs.limit(0), items).count() == 0
 
 
+def test_clean_texts_stay_where_ids_repeat_or_are_null(spark):
+    # made-up texts; the insult and the quoted phrase are the only faults
+    clean = [(i, f"plain words about topic {k}") for k in range(20) for i in (None, 7)]
+    rows = [*clean, (None, "you stupid idiot, what pathetic trash"), (7, "you stupid idiot, what pathetic garbage"), (None, PHRASE), (7, PHRASE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, PHRASE)], "item_id long, text string")
+    left = [tuple(r) for r in drop_contaminated(drop_low_quality(docs), items).collect()]
+    assert sorted(left, key=str) == sorted(clean, key=str)
+
+
 def test_benchmark_searched_in_several_passes(spark, sf0001, monkeypatch):
     docs, items = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("documents", "benchmark"))
     once = sorted(map(str, contamination(docs, items).collect()))
