@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from .tables import join_by_key, keyed_texts, rows_with_keys, stored
 
 WINDOW_WORDS = 13
+# Finds a reordered phrase also with another word put in after each of its own.
+NEAR_SLACK = WINDOW_WORDS
 # Benchmark text searched for in one pass; more takes further passes.
 PASS_BYTES = 16 << 20
 # Postings intersected at once in a worker.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentimill.sources.tables import read_table
 
-from .decontaminate import contamination
+from .decontaminate import NEAR_SLACK, contamination
 from .exact_dedup import exact_dedup
 from .packing import pack
 from .personal_data import BASE_KINDS, KINDS, find_personal_data
@@ -35,11 +35,12 @@ def archive_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, and from which items."""
-    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """How much of each document is benchmark text, from which items, and which
+    items it has reordered or with words put in between (``near_item_ids``)."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slack=NEAR_SLACK)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_item_ids",
     )
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sentimill.llm import chat, warc
+from sentimill.llm import chat, jobs, warc
 from sentimill.llm.decontaminate import contamination, drop_contaminated
 from sentimill.llm.packing import best_fit, pack
 from sentimill.llm.personal_data import KINDS, find_personal_data
@@ -36,6 +36,15 @@ def test_phrases_of_a_benchmark(spark):
     assert contamination(docs.limit(0), items).count() == 0
 
 
+def test_reordered_and_stretched_phrases_are_reported(spark, scratch):
+    words = PHRASE.split()
+    texts = [PHRASE, " ".join(reversed(words)), " so ".join(words), "seven cats watch nothing at all"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(8, PHRASE)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = {r.doc_id: (r.n_items, r.contaminated, r.near_item_ids) for r in jobs.benchmark_overlap(spark, scratch).collect()}
+    assert found == {0: (1, True, ["8"]), 1: (0, False, ["8"]), 2: (0, False, ["8"]), 3: (0, False, [])}
+
+
 def test_clean_texts_stay_where_ids_repeat_or_are_null(spark):
     # made-up texts; the insult and the quoted phrase are the only faults
     clean = [(i, f"plain words about topic {k}") for k in range(20) for i in (None, 7)]
