@@ -9,6 +9,8 @@ from sentimill.sources.tables import read_table
 
 from .decontaminate import NEAR_SLACK, contamination
 from .exact_dedup import exact_dedup
+from .importance import resample
+from .mixing import mix_sources, repeating_weights
 from .packing import pack
 from .personal_data import BASE_KINDS, KINDS, find_personal_data
 from .quality import score_quality
@@ -49,9 +51,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     kinds = F.array(*map(F.lit, KINDS))
     listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(BASE_KINDS)
-    ]
+    # A second parameter of the function would be the place in the list.
+    of_kind = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -80,3 +82,17 @@ def repeated_word_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of all documents and their groups of near copies."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five in a hundred documents, drawn by how much they read like the benchmark."""
+    drawn = resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of half as many words again as the documents have, in which sources
+    weigh 3, 1 and 2 in turn and none counts more than twice."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = mix_sources(docs, repeating_weights(docs, (3, 1, 2)))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -75,6 +75,16 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str,
     return docs.join(keys, on, how)
 
 
+def numbered_repeats(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """``df`` with ``repeat``, which counts the rows that are equal in all columns
+    from 0. Equal rows are counted in partial sums and written out again, at
+    most ``most`` from one array, so any number of them fits."""
+    counted = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_last"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last"), F.lit(most).cast("long"))))
+    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + most - 1, F.col("_last")))
+    return blocks.select(*df.columns, F.explode(numbers).alias("repeat"))
+
+
 def sorted_names(df: DataFrame, by: Sequence[str], keep: Sequence[str], label: str) -> DataFrame:
     """``keep`` plus ``name``: the rank of the row's ``by`` values among all
     distinct ones, from 0. Equal values get equal names and different values
