@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import numbered_repeats
+
 CAPACITY = 2048
 # Pieces packed together. More would fill bins hardly better and take longer.
 GROUP_ROWS = 8192
@@ -71,7 +73,7 @@ def pack(
     Documents are dealt into groups of about ``group_rows`` by a hash, and each
     group is packed on its own: best fit needs the open bins in one place, and a
     few thousand pieces already fill them well. The size of a group does not
-    grow with the table, nor with one source or cluster.
+    grow with the table, nor with one source or cluster, nor with rows that repeat.
 
     A null text has no words, and a null source or cluster conflicts with none.
     Repeated rows are packed one by one. Other columns are ignored.
@@ -95,6 +97,8 @@ def pack(
         return rows[["doc_id", "piece", "first_word", "n_words", "bin_id", "bin_start"]]
 
     columns = f"doc_id {id_type}, piece long, first_word long, n_words long, bin_id long, bin_start long"
+    # Equal rows differ by their number, so they too are dealt into all groups.
+    rows = numbered_repeats(rows).withColumn("spread", F.xxhash64("spread", "repeat"))
     rows = rows.withColumn("group", F.pmod(F.xxhash64("spread"), F.lit(groups)))
     last = rows.select(
         "doc_id", "source", "cluster", "spread", "group", whole.alias("piece"), (whole * capacity).alias("first_word"),

@@ -126,6 +126,15 @@ def test_fixed_patterns_of_personal_data(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_counts_and_digest_of_personal_data(spark, scratch):
+    spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: tuple(r)[1:6] for r in jobs.personal_data(spark, scratch).collect()}
+    for k, text in enumerate(PERSONAL):
+        spans = [(n, *m.span()) for n, p in enumerate(PATTERNS) for m in re.finditer(p, text or "") if valid(n, m[0])] if len(text or "") < 9000 else []
+        listed = ",".join(f"{('email', 'ip', 'card', 'phone')[n]}:{a}:{b}" for n, a, b in spans)
+        assert found[k] == (*(sum(s[0] == n for s in spans) for n in range(4)), hashlib.sha256(listed.encode()).hexdigest())
+
+
 def test_labellers_add_secrets(spark):
     key = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"  # made up
     docs = spark.createDataFrame([(k, f"word {k} token = \"{key}\" and more") for k in range(20)] + [(99, "nothing to see")], "doc_id long, text string")
@@ -151,6 +160,13 @@ def test_packing_keeps_every_word_and_no_conflict(spark, odd):
     assert pack(docs.limit(0)).count() == 0
 
 
+def test_equal_rows_are_packed_in_many_groups(spark):
+    docs = spark.range(2000).selectExpr("7L AS doc_id", "'two words' AS text", "'a' AS source")
+    packed = pack(docs, group_rows=100)
+    groups = packed.groupBy(F.shiftright("bin_id", 32).alias("g")).count().collect()
+    assert sum(r["count"] for r in groups) == 2000 and len(groups) == 20 and max(r["count"] for r in groups) < 200
+
+
 def test_archive_round_trip(spark):
     page = "<p>é</p>" + "x" * 100
     rows = [(5, "u", page), (2, "u\r\nWARC-Type: x", page), (9, None, page), (7, "u", "WARC/1.1\r\n\r\n"), (8, "u", None), (1, "u", "short"), (3, "u", "short")]
