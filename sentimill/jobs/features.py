@@ -13,6 +13,7 @@ from sentimill.operators import features as fx
 from sentimill.operators import split
 from sentimill.session import work_dir
 from sentimill.sources import tables
+from sentimill.sources.sinks import publish_table
 
 KEY = ("review_id", "ingested_at")
 
@@ -136,9 +137,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The embeddings are written once to the shared folder and read back, so
     fitting the ranges and scaling do not compute them twice."""
-    stored = work_dir(spark, "document_embedding", data_dir)
-    document_embedding(spark, data_dir).write.mode("overwrite").parquet(stored)
-    return fx.min_max_scale_arrays(spark.read.parquet(stored), "embedding", "scaled", KEY)
+    stored = publish_table(document_embedding(spark, data_dir), work_dir(spark, "document_embedding", data_dir))
+    return fx.min_max_scale_arrays(stored, "embedding", "scaled", KEY)
 
 
 MINMAX_SCALE_SQL = f"""

@@ -33,7 +33,7 @@ def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered export into the raw review table (malformed
     records go to quarantine) and return the table. Loading a file again
     replaces its own partition with the same rows."""
-    root = work_dir(spark, "ingest_csv_deliveries", data_dir)
+    root = work_dir(spark, "ingest_csv_deliveries", data_dir, unique=True)
     raw, quarantine = f"{root}/raw_reviews", f"{root}/quarantine"
     ingest_deliveries(tables.csv_lines(spark, data_dir), raw, quarantine)
     return read_raw(spark, raw)

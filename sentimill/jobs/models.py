@@ -1,9 +1,8 @@
 """Feature-set, training and scoring jobs, each ``fn(spark, data_dir)``.
 
 Stored outputs (token table, feature sets, models, score tables) go under
-the shared folder named by ``spark.checkpoint.dir``, in a sub-folder keyed
-by the job, the input location and the application, so reruns replace
-their own outputs and concurrent applications never share folders.
+the shared folder named by ``spark.checkpoint.dir``. Each is a new folder or a new
+version, so a result stays readable when its job runs again.
 Within one Spark application the featurized sets and the tuned hashed-count
 model are built once for each state of the input files and reused by the jobs
 that read them; new, changed or removed files lead to new ones.
@@ -30,7 +29,7 @@ from sentimill.plans.featurize import FEATURE_SETS, FeaturizeOutput, audit_facts
 from sentimill.plans.run import labelled_texts, run
 from sentimill.session import work_dir
 from sentimill.sources import tables
-from sentimill.sources.sinks import read_partition, write_and_verify
+from sentimill.sources.sinks import publish_table, publish_verified, read_partition
 from sentimill.sources.tables import broadcast_if_bounded
 
 KEY = ("review_id", "ingested_at")
@@ -57,7 +56,7 @@ def featurized(spark: SparkSession, data_dir: str, sets: tuple[str, ...] = FEATU
     state = corpus_state(spark, data_dir)
 
     def build():
-        out = work_dir(spark, "corpus-" + "+".join(sets), data_dir, state)
+        out = work_dir(spark, "corpus-" + "+".join(sets), data_dir, unique=True)
         return featurize(spark, tables.reviews(spark, data_dir), out, sets)
     return _once(spark, ("featurize", data_dir, state, sets), build)
 
@@ -68,7 +67,7 @@ def hashed_training(spark: SparkSession, data_dir: str) -> ev.TrainOutcome:
 
     def build():
         f = featurized(spark, data_dir, ("hashed_tf",))
-        models = work_dir(spark, "models-hashed_tf", data_dir, state)
+        models = work_dir(spark, "models-hashed_tf", data_dir, unique=True)
         feats = spark.read.parquet(f.set_paths["hashed_tf"])
         return ev.train_evaluate(spark, feats, "hashed_tf", ev.logistic_regression(), models,
                                  f.featurizer_paths["hashed_tf"], f.labels)
@@ -108,13 +107,11 @@ def w2v_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_feature_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the hashed-count set partitioned by label (replacing earlier
-    output), read it back and check the rows per label against the source;
+    """Write the hashed-count set partitioned by label, read it back and check the
+    rows per label against the source before it takes the place of earlier output;
     returns the read-back counts."""
     rows = _hashed_rows(spark, data_dir).select(*KEY, "label", "features")
-    target = work_dir(spark, "partitioned_feature_write", data_dir)
-    write_and_verify(rows, target, "label")
-    return spark.read.parquet(target).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    return publish_verified(rows, work_dir(spark, "partitioned_feature_write", data_dir), "label")
 
 
 def read_label_partition(spark: SparkSession, data_dir: str, label: float = 0.0) -> DataFrame:
@@ -178,8 +175,8 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tuned classifier, load it back and score the test rows with
     both copies in one pass."""
     model = hashed_training(spark, data_dir).best_model
-    path = work_dir(spark, "model_round_trip", data_dir) + "/LogisticRegression_hashed_tf"
-    model.write().overwrite().save(path)
+    path = work_dir(spark, "model_round_trip", data_dir, unique=True)
+    model.save(path)
     loaded = LogisticRegressionModel.load(path)
     first = model.copy().setPredictionCol("prediction").setProbabilityCol("__p1").setRawPredictionCol("__r1")
     second = loaded.setPredictionCol("reloaded_prediction").setProbabilityCol("__p2").setRawPredictionCol("__r2")
@@ -197,9 +194,7 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PipelineModel.load(hashed_training(spark, data_dir).model_path)
     incoming = tables.incoming_reviews(spark, data_dir).select("review_id", "review").where(F.col("review").isNotNull())
     scored = ev.score_text(model, incoming, ("review_id",)).dropDuplicates(["review_id"])
-    target = work_dir(spark, "score_new_reviews", data_dir)
-    scored.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return publish_table(scored, work_dir(spark, "score_new_reviews", data_dir))
 
 
 def film_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +233,10 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> tuple[str, str
 
     def build():
         f = featurized(spark, data_dir)
-        models = work_dir(spark, "models", data_dir, state)
+        models = work_dir(spark, "models", data_dir, unique=True)
         table, _ = ev.compare_feature_sets(spark, f.set_paths, models, None, f.featurizer_paths, f.labels)
-        target = work_dir(spark, "compare_feature_sets", data_dir, state)
-        table.write.mode("overwrite").parquet(target)
+        target = work_dir(spark, "compare_feature_sets", data_dir, unique=True)
+        table.write.parquet(target)
         return target, models
     return _once(spark, ("compare", data_dir, state), build)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sentimill.jobs.models import hashed_training
 from sentimill.jobs.sqltext import bucket_sql, tokens_sql
+from sentimill.operators.upsert import read_latest
 from sentimill.session import work_dir
 from sentimill.sources import tables
 from sentimill.sources.csv_lines import read_raw
@@ -44,7 +45,7 @@ def stream_upsert_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _paths(spark, "stream_upsert_corpus", data_dir)
     stream = st.read_table_stream(spark, tables.table_path(data_dir, "reviews"))
     _finish(st.upsert_corpus(stream, out, cp))
-    return spark.read.parquet(out).select(*tables.REVIEW_COLUMNS)
+    return read_latest(spark, out).select(*tables.REVIEW_COLUMNS)
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

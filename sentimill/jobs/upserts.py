@@ -13,7 +13,7 @@ from sentimill.functions.text import standard_tokens
 from sentimill.functions.vectors import vector_entries
 from sentimill.jobs.sqltext import KEPT, bucket_sql, tokens_sql
 from sentimill.operators import features as fx
-from sentimill.operators.upsert import BUCKET_COL, delivery_batches, merge_latest
+from sentimill.operators.upsert import delivery_batches, merge_latest, read_latest
 from sentimill.session import work_dir
 from sentimill.sources import tables
 
@@ -32,9 +32,9 @@ def apply_deliveries(spark: SparkSession, reviews: DataFrame, table_path: str,
 def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current corpus: one row per review id, its latest version."""
     reviews = tables.reviews(spark, data_dir)
-    target = work_dir(spark, "corpus_upsert", data_dir)
+    target = work_dir(spark, "corpus_upsert", data_dir, unique=True)
     apply_deliveries(spark, reviews, target, lambda d: d.select(*tables.REVIEW_COLUMNS))
-    return spark.read.parquet(target).select(*tables.REVIEW_COLUMNS)
+    return read_latest(spark, target).select(*tables.REVIEW_COLUMNS)
 
 
 LATEST_CTE = "latest AS (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1)"
@@ -60,7 +60,7 @@ def incremental_featurize(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = tables.reviews(spark, data_dir)
     target = work_dir(spark, "incremental_featurize", data_dir)
     apply_deliveries(spark, reviews, target, featurize_delivery)
-    stored = spark.read.parquet(target).where("complete").drop(BUCKET_COL)
+    stored = read_latest(spark, target).where("complete")
     return vector_entries(stored, "features", ("review_id", "sentiment"), "bucket", "count")
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, StringIndexer, Word2Vec
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -88,21 +89,40 @@ def tfidf_entries(counts: DataFrame, weights: DataFrame, num_features: int = NUM
     return counts.join(w, "bucket").withColumn("tfidf", F.col("count") * F.col("idf")).drop("idf")
 
 
-def _mean_vector(vectors: DataFrame, dim: int):
-    """A column function from tokens to the mean of their vectors. The whole
-    table of ``vectors`` is collected, so callers check its size."""
-    rows = vectors.collect()
-    places = {r[0]: k for k, r in enumerate(rows)}
-    matrix = np.array([r[1] for r in rows], dtype=np.float64).reshape(-1, dim)
-    shared = vectors.sparkSession.sparkContext.broadcast((places, matrix))
-
-    @F.pandas_udf("array<double>")
-    def mean(tokens: pd.Series) -> pd.Series:
-        places, matrix = shared.value
-        known = ([places[t] for t in row if t in places] for row in tokens)
-        return pd.Series([matrix[k].sum(axis=0) / max(len(row), 1) for k, row in zip(known, tokens)])
-
-    return mean
+def _shared_words(tokenized: DataFrame, tokens_col: str, vectors: DataFrame, most: int) -> tuple[pa.Table, bool]:
+    """At most ``most`` rows of ``vectors`` as Arrow, the words that ``tokenized`` has
+    most often, and whether these are all."""
+    if has_at_most(vectors, most):
+        return vectors.toArrow(), True
+    counts = tokenized.select(F.explode(tokens_col).alias("word")).groupBy("word").count()
+    known = counts.join(vectors.select("word"), "word", "left_semi")
+    frequent = known.orderBy(F.col("count").desc(), "word").limit(most).select("word")
+    return vectors.join(F.broadcast(frequent), "word", "left_semi").toArrow(), False
+
+
+def _add_vectors(shared: pa.Table, dim: int, spark: SparkSession, mean: bool):
+    """A column function from tokens to the sum (or mean) of the vectors of those in
+    ``shared``, and the other tokens. The table lies in memory once as one matrix."""
+    matrix = shared["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+    sent = spark.sparkContext.broadcast((shared["word"].combine_chunks(), matrix))
+
+    @F.arrow_udf("struct<vector array<double>, others array<string>>")
+    def add(tokens: pa.Array) -> pa.Array:
+        words, matrix = sent.value
+        flat, ends = tokens.flatten(), np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy())])
+        at = pc.index_in(flat, value_set=words)
+        known = at.is_valid().to_numpy(zero_copy_only=False)
+        places = at.fill_null(0).to_numpy()
+        sums = np.zeros((len(tokens), dim))
+        for row, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+            if a < b:
+                sums[row] = matrix[places[a:b][known[a:b]]].sum(axis=0, dtype=np.float64) / (b - a if mean else 1)
+        starts = pa.array(np.arange(len(tokens) + 1, dtype=np.int32) * dim)
+        others_before = pa.array(np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32))
+        others = pa.ListArray.from_arrays(others_before, flat.filter(pa.array(~known)))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(starts, sums.ravel()), others], ["vector", "others"])
+
+    return add
 
 
 def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str, ...],
@@ -112,28 +132,37 @@ def embed_with_table(tokenized: DataFrame, vectors: DataFrame, keep: tuple[str,
     unknown tokens in the divisor; a row with no tokens or none known gets
     zeros. One output row per input row (a multiset stays a multiset).
 
-    A word table whose row count proves it smaller than
-    ``max_broadcast_bytes`` goes to every worker, which computes its rows'
-    means without a shuffle. For a larger one, rows get a task-local id, their
-    tokens are exploded and joined with the table, and MLlib's ``Summarizer``
-    adds up the vectors, partially within each task.
+    Up to ``max_broadcast_bytes`` of word vectors go to every worker as one matrix,
+    and rows are embedded where they lie. Of a larger table these are the words that
+    occur most. Only the other tokens are then exploded and joined with the table; as
+    the frequent ones are gone, no word gathers many rows in one task. MLlib's
+    ``Summarizer`` adds up their vectors, partially within each task.
     """
-    dim = vectors.agg(F.max(F.size(vector_col))).first()[0]
+    words = vectors.select(F.col(word_col).alias("word"), F.col(vector_col).alias("vector"))
+    dim = words.agg(F.max(F.size("vector"))).first()[0]
     if dim is None:
         raise ValueError("the word-vector table is empty")
+    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
+    # A row of the table is at most one double per dimension plus the word.
+    shared, all_words = _shared_words(tokenized, tokens_col, words, max(1, max_broadcast_bytes // (8 * dim + 64)))
+    add = _add_vectors(shared, dim, tokenized.sparkSession, mean=all_words)
+    if all_words:
+        return tokenized.select(*keep, add(tokens)["vector"].alias(out))
     zero = F.array_repeat(F.lit(0.0), dim)
-    # A row of the table is about one double per dimension plus the word.
-    if has_at_most(vectors, max(1, max_broadcast_bytes // (8 * dim + 64))):
-        mean = _mean_vector(vectors.select(word_col, vector_col), dim)
-        return tokenized.select(*keep, mean(F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))).alias(out))
-    rows = tokenized.select(*keep, tokens_col).withColumn("__row", F.monotonically_increasing_id())
-    exploded = rows.select("__row", *keep, F.explode_outer(tokens_col).alias("__token"))
-    table = vectors.select(F.col(word_col).alias("__token"), F.col(vector_col).cast("array<double>").alias("__vec"))
-    joined = exploded.join(table, "__token", "left")
+    rows = tokenized.select(*keep, F.size(tokens).alias("__n"), add(tokens).alias("__known"))
+    rows = rows.withColumn("__row", F.monotonically_increasing_id())
+    # The sum of the frequent words is one item, each other token a further one.
+    item = lambda token, vector: F.struct(token.cast("string").alias("token"), vector.cast("array<double>").alias("vector"))
+    items = F.concat(
+        F.array(item(F.lit(None), F.col("__known.vector"))), F.transform("__known.others", lambda t: item(t, F.lit(None)))
+    )
+    exploded = rows.select("__row", *keep, "__n", F.explode(items).alias("__item"))
+    table = words.select(F.col("word").alias("__token"), F.col("vector").cast("array<double>").alias("__vec"))
+    joined = exploded.join(table, F.col("__item.token") == F.col("__token"), "left")
     sums = joined.groupBy("__row").agg(
         *[F.first(c).alias(c) for c in keep],
-        F.count("__token").alias("__n"),
-        Summarizer.sum(to_vector(F.coalesce(F.col("__vec"), zero))).alias("__sum"),
+        F.first("__n").alias("__n"),
+        Summarizer.sum(to_vector(F.coalesce("__item.vector", "__vec", zero))).alias("__sum"),
     )
     mean = F.when(F.col("__n") > 0, F.transform(to_array("__sum"), lambda x: x / F.col("__n"))).otherwise(zero)
     return sums.select(*keep, mean.alias(out))

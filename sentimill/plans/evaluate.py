@@ -183,7 +183,7 @@ def train_evaluate(
     persisted for the grid search (each fit reads them once per iteration)
     and released at the end. The saved model is ``<classifier>_<set>`` under
     ``model_root``: the text featurizer stages (when ``featurizer_path`` is
-    given), the tuned classifier and the label decoder; a linear model's
+    given), the tuned classifier and the label decoder; it may not exist yet. A linear model's
     coefficients are stored beside it as ``<classifier>_<set>_coefficients``.
     """
     side = split.side("review_id", train_pct) if side is None else side
@@ -205,9 +205,9 @@ def train_evaluate(
     if labels:
         stages.append(label_decoder(labels))
     model_path = f"{model_root}/{spec.name}_{feature_set}"
-    PipelineModel(stages).write().overwrite().save(model_path)
+    PipelineModel(stages).save(model_path)
     if hasattr(cv_model.bestModel, "coefficientMatrix"):
-        coefficient_table(spark, cv_model.bestModel).write.mode("overwrite").parquet(f"{model_path}_coefficients")
+        coefficient_table(spark, cv_model.bestModel).write.parquet(f"{model_path}_coefficients")
     return TrainOutcome(
         feature_set=feature_set, classifier=spec.name, n_train=int(counts.tr), n_test=int(counts.te),
         accuracy_pct=float(acc.accuracy_pct) if acc.accuracy_pct is not None else float("nan"),

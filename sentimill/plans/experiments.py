@@ -96,27 +96,33 @@ def compare_splits(features: DataFrame, out: str, train_share: float = 0.7, seed
     return spark.createDataFrame(results, "method string, n_train bigint, n_test bigint, shared_test_rows bigint, accuracy_pct double")
 
 
-def retrain_and_promote(reviews: DataFrame, as_of: datetime, out: str) -> DataFrame:
+def retrain_and_promote(reviews: DataFrame, as_of: datetime, out: str, service: str) -> DataFrame:
     """Train on the corpus as it stood at ``as_of`` ('live') and as it is now
-    ('candidate'), compare both on the held-out reviews of today, and leave the
-    better one, the candidate if equal, in ``out``/service/current. The model it
-    replaces stays in ``out``/service/previous."""
+    ('candidate'), compare both on the held-out reviews of today, and put the better
+    one, the candidate if equal, into ``service`` (see ``sinks.serve_model``). The live
+    one goes there first, for a return to it. With fewer than two classes to learn from
+    there is no live model, and its accuracy is null. ``out`` is a new folder."""
     spark = reviews.sparkSession
-    versions = reviews.select("review_id", "ingested_at", "review", "sentiment")
-    now = latest_per_key(versions)
+    texts = reviews.select("review_id", "ingested_at", "review", "sentiment")
+    now = latest_per_key(texts)
     test = kept_rows(now).where(split.side("review_id") == "test")
     results = []
-    for name, corpus in (("live", latest_per_key(versions.where(F.col("ingested_at") < F.lit(as_of)))), ("candidate", now)):
-        sets = featurize(spark, corpus.where(split.side("review_id") == "train"), f"{out}/{name}", ("hashed_tf",))
+    for name, corpus in (("live", latest_per_key(texts.where(F.col("ingested_at") < F.lit(as_of)))), ("candidate", now)):
+        train = corpus.where(split.side("review_id") == "train")
+        n_train, n_classes = kept_rows(train).agg(F.count(F.lit(1)), F.count_distinct("sentiment")).first()
+        if n_classes < 2:
+            results.append((name, n_train, test.count(), None, None))
+            continue
+        sets = featurize(spark, train, f"{out}/{name}", ("hashed_tf",))
         o = ev.train_evaluate(spark, spark.read.parquet(sets.set_paths["hashed_tf"]), "hashed_tf", ev.logistic_regression(),
                               f"{out}/{name}/classifiers", sets.featurizer_paths["hashed_tf"], sets.labels, side=F.lit("train"))
         scored = ev.score_text(PipelineModel.load(o.model_path), test, ("sentiment",))
         score = accuracy(scored, "sentiment", "predicted_sentiment").first()
         results.append((name, o.n_train, score.n, score.accuracy_pct, o.model_path))
     live, candidate = results
-    better = (candidate[3] or 0.0) >= (live[3] or 0.0)
-    serve_model(spark, live[4], f"{out}/service")
-    if better:
-        serve_model(spark, candidate[4], f"{out}/service")
+    better = live[4] is None or (candidate[3] or 0.0) >= (live[3] or 0.0)
+    for model_path in (live[4], candidate[4] if better else None):
+        if model_path:
+            serve_model(spark, model_path, service)
     table = [(*live[:4], not better), (*candidate[:4], better)]
     return spark.createDataFrame(table, "model string, n_train bigint, n_test bigint, accuracy_pct double, in_service boolean")

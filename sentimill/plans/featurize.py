@@ -10,11 +10,12 @@ the same cleaning, hashing and fitted weights.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, SQLTransformer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IndexToString, SQLTransformer, StopWordsRemover, StringIndexerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.text import (
@@ -22,7 +23,7 @@ from sentimill.functions.text import (
 )
 from sentimill.operators import features as fx
 from sentimill.operators import split
-from sentimill.operators.corpus import CLASSES, kept_rows
+from sentimill.operators.corpus import CLASSES
 from sentimill.sources.sinks import write_partitioned
 from sentimill.sources.tables import spread
 
@@ -65,15 +66,26 @@ class FeaturizeOutput:
     label_model_path: str = ""
     audit_path: str = ""
 
+    @classmethod
+    def at(cls, root: str, sets: Sequence[str]) -> FeaturizeOutput:
+        """The outputs of a finished run that built ``sets`` under ``root``."""
+        label_model = f"{root}/models/label_index"
+        return cls(
+            root, f"{root}/tokens/complete=true", {s: f"{root}/sets/{s}" for s in sets}, {s: f"{root}/featurizers/{s}" for s in sets},
+            list(StringIndexerModel.load(label_model).labels), label_model, f"{root}/run_audit",
+        )
 
-def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "sentiment") -> DataFrame:
+
+def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "sentiment", has_text: Column | None = None) -> DataFrame:
     """The run facts, as ``(stage, metric, value)`` rows
     from one scan: rows read, nulls and null percent of the text and class
-    columns (only when present), rows kept, and the two class sizes."""
-    kept = F.col(text_col).isNotNull() & F.col(class_col).isNotNull()
+    columns (only when present), rows kept, and the two class sizes.
+    ``has_text`` tells where a text was, by default from the text itself."""
+    has_text = F.col(text_col).isNotNull() if has_text is None else has_text
+    kept = has_text & F.col(class_col).isNotNull()
     agg = reviews.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(text_col).isNull()).alias("n_text"),
+        F.count_if(~has_text).alias("n_text"),
         F.count_if(F.col(class_col).isNull()).alias("n_class"),
         F.count_if(kept).alias("kept"),
         *[F.count_if(kept & (F.col(class_col) == c)).alias(f"c_{c}") for c in CLASSES],
@@ -93,15 +105,21 @@ def audit_facts(reviews: DataFrame, text_col: str = "review", class_col: str = "
 
 
 def write_token_table(reviews: DataFrame, out: str, text_col: str = "review", class_col: str = "sentiment",
-                      extra: tuple[str, ...] = (), cleaning: str = "standard") -> str:
-    """Keep complete rows, tokenize them and write the token table
-    ``(review_id, ingested_at, <class>, tokens, ...)``; returns its path.
-    The raw text is read once, here."""
-    kept = spread(kept_rows(reviews.select(*KEY, text_col, class_col, *extra), (text_col, class_col)))
-    tokenized = PipelineModel(text_stages(text_col, "tokens", cleaning=cleaning)).transform(kept)
+                      extra: tuple[str, ...] = (), cleaning: str = "standard") -> tuple[str, DataFrame]:
+    """Tokenize the corpus and write the token table ``(review_id, ingested_at,
+    <class>, tokens, has_text, ...)``. Returns the path of its complete rows and the run facts.
+
+    The raw text is read once, here. Rows without text or class are stored apart and
+    without tokens, so the facts come from two small columns of what was written."""
+    rows = spread(reviews.select(*KEY, text_col, class_col, *extra)).withColumns(
+        {"has_text": F.col(text_col).isNotNull(), "complete": F.col(text_col).isNotNull() & F.col(class_col).isNotNull()}
+    )
+    tokenized = PipelineModel(text_stages(text_col, "tokens", cleaning=cleaning)).transform(rows).drop(text_col, "words")
+    tokenized = tokenized.withColumn("tokens", F.when(F.col("complete"), F.col("tokens")))
     path = f"{out}/tokens"
-    tokenized.drop(text_col, "words").write.mode("overwrite").parquet(path)
-    return path
+    tokenized.write.partitionBy("complete").parquet(path)
+    stored = reviews.sparkSession.read.schema(tokenized.schema).parquet(path)
+    return f"{path}/complete=true", audit_facts(stored, text_col, class_col, F.col("has_text"))
 
 
 def featurize(
@@ -114,7 +132,8 @@ def featurize(
     num_features: int = fx.NUM_FEATURES,
     cleaning: str = "standard",
 ) -> FeaturizeOutput:
-    """Build the requested feature sets from raw reviews and store them.
+    """Build the requested feature sets from raw reviews and store them in the new
+    folder ``out``.
 
     ``fit_scope="all"`` fits IDF, word vectors and the scaler on every kept
     row (the default); ``"train"`` fits them on the train side of
@@ -126,17 +145,13 @@ def featurize(
     """
     if fit_scope not in ("all", "train"):
         raise ValueError(f"fit_scope must be 'all' or 'train', not {fit_scope!r}")
-    result = FeaturizeOutput(root=out, tokens_path="")
-    result.audit_path = f"{out}/run_audit"
-    audit_facts(reviews.select("review", "sentiment")).write.mode("overwrite").parquet(result.audit_path)
-    tokens_path = write_token_table(reviews, out, cleaning=cleaning)
+    tokens_path, facts = write_token_table(reviews, out, cleaning=cleaning)
+    facts.write.parquet(f"{out}/run_audit")
     stored = spark.read.parquet(tokens_path)
     # The label order is fitted on the stored class column (a narrow
     # columnar read), not on the raw text a second time.
     indexer = fx.label_indexer("sentiment", "label").fit(stored.select("sentiment"))
-    result.tokens_path, result.labels = tokens_path, list(indexer.labels)
-    result.label_model_path = f"{out}/models/label_index"
-    indexer.write().overwrite().save(result.label_model_path)
+    indexer.save(f"{out}/models/label_index")
 
     tokens = indexer.transform(stored)
     fit_rows = tokens if fit_scope == "all" else tokens.where(split.side("review_id") == "train")
@@ -159,14 +174,9 @@ def featurize(
         else:
             raise ValueError(f"unknown feature set {name!r}")
         featurizer = PipelineModel(stages)
-        path = f"{out}/sets/{name}"
-        write_partitioned(featurizer.transform(tokens).select(*base, *cols), path, "label")
-        result.set_paths[name] = path
-        full = PipelineModel(text_stages("review", "tokens", cleaning=cleaning) + stages)
-        fpath = f"{out}/featurizers/{name}"
-        full.write().overwrite().save(fpath)
-        result.featurizer_paths[name] = fpath
-    return result
+        write_partitioned(featurizer.transform(tokens).select(*base, *cols), f"{out}/sets/{name}", "label")
+        PipelineModel(text_stages("review", "tokens", cleaning=cleaning) + stages).save(f"{out}/featurizers/{name}")
+    return FeaturizeOutput.at(out, sets)
 
 
 def label_decoder(labels: list[str], prediction_col: str = "prediction",

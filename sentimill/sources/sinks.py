@@ -6,30 +6,47 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.sources import versions
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and return it as
+    read back. What was read from an earlier version stays readable."""
+    spark = df.sparkSession
+    return spark.read.parquet(versions.publish(spark, path, lambda folder: df.write.parquet(folder)))
+
 
 def write_partitioned(df: DataFrame, path: str, by: str = "label") -> None:
-    """Write ``df`` as Parquet with one folder per value of ``by``,
-    replacing everything under ``path``.
+    """Write ``df`` as Parquet into the new folder ``path``, with one folder per
+    value of ``by``.
 
     There is no shuffle by the partition column: with a handful of label
     values that would funnel each label (possibly half the corpus) through
     one task. Each task writes its own file per value instead."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    df.write.partitionBy(by).parquet(path)
+
+
+def publish_verified(df: DataFrame, path: str, by: str = "label") -> DataFrame:
+    """Write ``df`` partitioned by ``by``, read it back and check the rows per
+    partition value against the source. Only then does it become the newest version
+    of the table at ``path``; a difference raises and leaves the present one.
+    Returns the rows read back per value, ``(by, rows)``."""
+    spark = df.sparkSession
 
+    def write(folder: str) -> None:
+        write_partitioned(df, folder, by)
+        source = df.groupBy(by).agg(F.count(F.lit(1)).alias("__source"))
+        differ = rows_per_value(spark, folder, by).join(source, by, "full_outer").where(
+            F.coalesce(F.col("rows"), F.lit(0)) != F.coalesce(F.col("__source"), F.lit(0))
+        )
+        if wrong := differ.limit(5).collect():
+            raise RuntimeError(f"rows read back from {folder} differ from the source: {wrong}")
 
-def write_and_verify(df: DataFrame, path: str, by: str = "label") -> DataFrame:
-    """Write ``df`` partitioned by ``by`` (replacing ``path``), read it back
-    and check the rows per partition value against the source; returns the
-    read-back counts ``(by, rows)``. Raises when any count differs."""
-    write_partitioned(df, path, by)
-    back = df.sparkSession.read.parquet(path).groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-    source = df.groupBy(by).agg(F.count(F.lit(1)).alias("__source"))
-    diff = back.join(source, by, "full_outer").where(
-        F.coalesce(F.col("rows"), F.lit(0)) != F.coalesce(F.col("__source"), F.lit(0))
-    )
-    if diff.limit(1).count():
-        raise RuntimeError(f"rows read back from {path} differ from the source: {diff.limit(5).collect()}")
-    return back
+    return rows_per_value(spark, versions.publish(spark, path, write), by)
+
+
+def rows_per_value(spark: SparkSession, path: str, by: str) -> DataFrame:
+    return spark.read.parquet(path).groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_partition(spark: SparkSession, path: str, by: str, value) -> DataFrame:
@@ -44,14 +61,16 @@ def save_model(model, path: str) -> str:
     return path
 
 
-def serve_model(spark: SparkSession, model_path: str, service: str) -> None:
-    """Copy a saved pipeline to ``service``/current. The one that was there
-    moves to ``service``/previous first, for a return to it."""
-    current = f"{service}/current"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(current)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        save_model(PipelineModel.load(current), f"{service}/previous")
-    save_model(PipelineModel.load(model_path), current)
+def serve_model(spark: SparkSession, model_path: str, service: str) -> str:
+    """Put a copy of a saved pipeline into service. It takes over with one small
+    write, so there is a model at every moment. Returns the copy's folder; those of
+    earlier models stay, and ``versions.restore`` brings one back."""
+    return versions.publish(spark, service, PipelineModel.load(model_path).save)
+
+
+def served_model(spark: SparkSession, service: str) -> PipelineModel:
+    """The model in service."""
+    return PipelineModel.load(versions.current(spark, service))
 
 
 def write_training_csv(corpus: DataFrame, path: str, columns: tuple[str, ...] = ("review", "sentiment")) -> None:

@@ -85,7 +85,8 @@ def deduplicated(stream: DataFrame, key: str = "review_id") -> DataFrame:
 def upsert_corpus(stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True,
                   key: str = "review_id", version: str = "ingested_at") -> StreamingQuery:
     """Merge each micro-batch into the keyed corpus table, newest version
-    winning, so older or repeated versions never overwrite newer ones."""
+    winning, so older or repeated versions never overwrite newer ones.
+    ``operators.upsert.read_latest`` reads the table."""
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_latest(batch.sparkSession, table_path, batch, key, version)
     return _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger_once)

@@ -13,7 +13,7 @@ from sentimill.operators import corpus as ops
 from sentimill.operators.metrics import accuracy
 from sentimill.plans.featurize import audit_facts
 from sentimill.plans.run import run
-from sentimill.sources import csv_lines, tables
+from sentimill.sources import csv_lines, tables, versions
 from sentimill.streaming import streams as st
 
 from oracle import assert_same
@@ -81,10 +81,11 @@ def test_whole_run_on_a_two_column_csv(spark, sf0001, scratch):
     table = run(spark, f"{scratch}/corpus.csv", f"{scratch}/data", f"{scratch}/models", f"{scratch}/results").collect()
     assert {r.feature_set for r in table} == {"hashed_tf", "tfidf", "word2vec"}
     assert len({(r.n_train, r.n_test) for r in table}) == 1
-    kept = spark.read.parquet(f"{scratch}/results/run_audit").where("stage = 'drop'").first().value
+    data, trained, results = (versions.current(spark, f"{scratch}/{x}") for x in ("data", "models", "results"))
+    kept = spark.read.parquet(f"{results}/run_audit").where("stage = 'drop'").first().value
     for r in table:
-        assert r.n_train + r.n_test == kept == spark.read.parquet(f"{scratch}/data/sets/{r.feature_set}").count()
-        assert spark.read.parquet(f"{scratch}/models/LogisticRegression_{r.feature_set}_coefficients").count() > 0
+        assert r.n_train + r.n_test == kept == spark.read.parquet(f"{data}/sets/{r.feature_set}").count()
+        assert spark.read.parquet(f"{trained}/LogisticRegression_{r.feature_set}_coefficients").count() > 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -1,6 +1,8 @@
 """Trials, exports and film reports: counts against SQL, and the laws their
 results obey."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -9,12 +11,16 @@ from oracle import assert_same, duck, duck_rows, spark_rows
 from sentimill.functions import text as T
 from sentimill.jobs import experiments, exports, models
 from sentimill.jobs.terms import EXPLODED_CTES
+from sentimill.operators import split
+from sentimill.operators.corpus import kept_rows
+from sentimill.operators.upsert import latest_per_key
 from sentimill.plans import evaluate as ev
+from sentimill.plans.evaluate import score_text
 from sentimill.plans.featurize import text_stages
 from sentimill.plans.run import read_corpus
 from sentimill.session import work_dir
-from sentimill.sources import tables
-from sentimill.sources.sinks import write_training_csv
+from sentimill.sources import tables, versions
+from sentimill.sources.sinks import serve_model, served_model, write_training_csv
 
 KEPT_ROWS = "SELECT count(*) FROM reviews WHERE review IS NOT NULL AND sentiment IS NOT NULL"
 
@@ -68,7 +74,7 @@ def test_compare_classifiers(spark, sf001):
     for r in rows:
         name, values = settings[r.classifier]
         assert r.parameter == name and r.chosen in values
-    root = work_dir(spark, "compare_classifiers", sf001)
+    root = versions.current(spark, work_dir(spark, "compare_classifiers", sf001))
     scored = ev.score_text(PipelineModel.load(f"{root}/NaiveBayes_tfidf"), tables.incoming_reviews(spark, sf001), ("review_id",))
     assert scored.where("predicted_sentiment IN ('positive', 'negative')").count() > 0
 
@@ -102,20 +108,35 @@ def test_retrain_and_promote(spark, sf001):
     assert candidate.n_train + candidate.n_test == complete
     assert live.n_test == candidate.n_test and live.n_train < candidate.n_train
     assert candidate.in_service == (candidate.accuracy_pct >= live.accuracy_pct) != live.in_service
-    root = work_dir(spark, "retrain_and_promote", sf001)
-    served = PipelineModel.load(f"{root}/service/current")
-    chosen = PipelineModel.load(f"{root}/{'candidate' if candidate.in_service else 'live'}/classifiers/LogisticRegression_hashed_tf")
-    assert served.stages[-2].coefficientMatrix == chosen.stages[-2].coefficientMatrix
+    service = work_dir(spark, "model_service", sf001)
+    register = versions.versions(spark, service)
+    assert len(register) == 1 + candidate.in_service and versions.current(spark, service) == register[-1].folder
+    latest = latest_per_key(spark.read.parquet(f"{sf001}/reviews.parquet").select("review_id", "ingested_at", "review", "sentiment"))
+    test = kept_rows(latest).where(split.side("review_id") == "test")
+    scored = score_text(served_model(spark, service), test, ("sentiment",))
+    chosen = candidate if candidate.in_service else live
+    assert scored.where("predicted_sentiment = sentiment").count() == round(chosen.accuracy_pct * chosen.n_test / 100)
 
 
-def test_replaced_model_is_kept(spark, scratch):
-    from sentimill.sources.sinks import serve_model
+def test_first_model_has_none_to_replace(spark, sf0001):
+    rows = experiments.retrain_and_promote(spark, sf0001, datetime(2020, 1, 1, tzinfo=timezone.utc)).collect()
+    assert [(r.model, r.accuracy_pct is None, r.in_service) for r in rows] == [("live", True, False), ("candidate", False, True)]
+    assert rows[0].n_train == 0 and rows[0].n_test == rows[1].n_test
 
+
+def test_replaced_model_is_kept(spark, scratch):
+    service = f"{scratch}/service"
     for name in ("a", "b"):
         PipelineModel(text_stages("review", name)).write().save(f"{scratch}/{name}")
-        serve_model(spark, f"{scratch}/{name}", f"{scratch}/service")
-    outputs = [PipelineModel.load(f"{scratch}/service/{x}").stages[-1].getOutputCol() for x in ("current", "previous")]
-    assert outputs == ["b", "a"]
+        serve_model(spark, f"{scratch}/{name}", service)
+    column = lambda: served_model(spark, service).stages[-1].getOutputCol()
+    assert column() == "b"
+    versions.restore(spark, service, 1)
+    assert column() == "a"
+    # A model that cannot be loaded never takes over.
+    with pytest.raises(Exception):
+        serve_model(spark, f"{scratch}/nothing", service)
+    assert column() == "a" and len(versions.versions(spark, service)) == 3
 
 
 def test_explain_weights(spark, sf001):

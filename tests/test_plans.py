@@ -19,7 +19,7 @@ LAZY_JOBS = [
     if fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
     and name not in ("ingest_csv_deliveries",)
-] + [features.hashed_tf, features.train_test_split, features.cv_fold_assignment, features.document_embedding]
+] + [features.hashed_tf, features.train_test_split, features.cv_fold_assignment]
 
 
 def _plan(df):
@@ -32,6 +32,14 @@ def test_no_python_in_row_path(spark, sf001, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_embedding_moves_no_tokens(spark, sf001):
+    """Adding up rows of a matrix is work for NumPy: one Arrow function in place of a
+    row for every token, which would have to be shuffled to its vector."""
+    plan = _plan(features.document_embedding(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Generate" not in plan and "Join" not in plan and "hashpartitioning" not in plan
+
+
 def test_null_profile_reads_once(spark, sf001):
     plan = _plan(corpus.null_profile(spark, sf001))
     assert plan.count("FileScan") == 1
@@ -55,19 +63,14 @@ def test_top_terms_limit_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_upsert_reads_only_touched_buckets(spark, scratch):
-    from sentimill.operators.upsert import merge_latest, touched_ranges
+def test_older_rows_of_a_merged_table_are_not_shuffled(spark, scratch):
+    from sentimill.operators.upsert import merge_latest, read_latest
 
-    schema = "review_id long, ingested_at long, review string"
-    path = f"{scratch}/t"
-    merge_latest(spark, path, spark.createDataFrame([(i, 1, "a") for i in range(200)], schema), keys_per_bucket=13)
-    merge_latest(spark, path, spark.createDataFrame([(3, 2, "b")], schema), keys_per_bucket=13)
-    folders = spark.read.parquet(path).select("key_bucket").distinct().count()
-    assert folders == 16
-    plan = _plan(touched_ranges(spark, path, [0, 3]))
-    assert "PartitionFilters: [key_bucket" in plan and touched_ranges(spark, path, [0, 3]).count() == 26
-    got = {r.review_id: r.review for r in spark.read.parquet(path).collect()}
-    assert len(got) == 200 and got[3] == "b" and got[4] == "a"
+    path, schema = f"{scratch}/t", "review_id long, ingested_at long, review string"
+    merge_latest(spark, path, spark.createDataFrame([(i, 1, f"text {i}") for i in range(9000)], schema).coalesce(1))
+    merge_latest(spark, path, spark.createDataFrame([(3, 2, "b")], schema))
+    plan = _plan(read_latest(spark, path))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "LeftAnti" in plan
 
 
 def _newton_logistic(x, y, iters=50):

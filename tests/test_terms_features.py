@@ -77,6 +77,22 @@ def test_embedding_hand_case(spark):
     assert got == [(1, [1.0, 2.0]), (2, [0.0, 0.0]), (3, [0.0, 0.0]), (3, [0.0, 0.0]), (4, [5 / 3, 3.0])]
 
 
+def test_embedding_with_few_shared_words(spark):
+    """However many words fit into the shared matrix, the means are the same."""
+    from sentimill.operators import features as fx
+
+    vecs = spark.createDataFrame([(f"w{k}", [float(k), k * k / 7, -1.0]) for k in range(40)], "word string, vector array<float>")
+    rows = [(i, [f"w{(i * j) % 47}" for j in range(i % 9)] + ["w3"] * (i % 4)) for i in range(60)] + [(60, None)]
+    tokens = spark.createDataFrame(rows, "id int, tokens array<string>")
+    found = []
+    for words in (1000, 5, 1):
+        out = fx.embed_with_table(tokens, vecs, ("id",), max_broadcast_bytes=words * (8 * 3 + 64))
+        found.append([r.embedding for r in out.orderBy("id").collect()])
+    assert len(found[0]) == 61 and found[0][60] == [0.0] * 3
+    for other in found[1:]:
+        assert all(abs(x - y) < 1e-9 for a, b in zip(found[0], other) for x, y in zip(a, b))
+
+
 def test_minmax_hand_case(spark):
     from sentimill.operators import features as fx
 

@@ -17,7 +17,7 @@ def test_incremental_featurize(spark, sf001):
 def test_deliveries_in_any_order_or_twice(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
-    from sentimill.operators.upsert import merge_latest
+    from sentimill.operators.upsert import merge_latest, read_latest
     from sentimill.sources import tables
 
     reviews = tables.reviews(spark, sf001)
@@ -26,17 +26,50 @@ def test_deliveries_in_any_order_or_twice(spark, sf001, scratch):
     path = f"{scratch}/corpus"
     for batch in (late_first, early, late_first, early):
         merge_latest(spark, path, batch.select(*tables.REVIEW_COLUMNS))
-    assert_same(spark.read.parquet(path).select(*tables.REVIEW_COLUMNS), upserts.CORPUS_UPSERT_SQL, sf001)
+    assert_same(read_latest(spark, path).select(*tables.REVIEW_COLUMNS), upserts.CORPUS_UPSERT_SQL, sf001)
 
 
 def test_merge_order_and_repeats(spark, scratch):
-    from sentimill.operators.upsert import merge_latest
+    from sentimill.operators.upsert import merge_latest, read_latest
 
     schema = "review_id long, ingested_at long, review string"
     new = spark.createDataFrame([(1, 5, "new"), (2, 1, None)], schema)
     old = spark.createDataFrame([(1, 3, "old"), (3, 2, "x")], schema)
     path = f"{scratch}/t"
     for batch in (new, old, new, old):
-        merge_latest(spark, path, batch, "review_id", "ingested_at", keys_per_bucket=40)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("review_id", "ingested_at", "review").collect())
+        merge_latest(spark, path, batch, "review_id", "ingested_at")
+    got = sorted(tuple(r) for r in read_latest(spark, path).select("review_id", "ingested_at", "review").collect())
     assert got == [(1, 5, "new"), (2, 1, None), (3, 2, "x")]
+
+
+def test_small_deliveries_leave_a_large_table_alone(spark, scratch):
+    """Ten late, new and corrected reviews at a time, against a table of 20,000."""
+    from sentimill.operators.upsert import merge_latest, read_latest
+    from sentimill.sources import versions
+
+    path, schema = f"{scratch}/t", "review_id long, ingested_at long, review string"
+    newest = {k: (5, f"text {k * 7919 % 20011}") for k in range(20_000)}
+    merge_latest(spark, path, spark.createDataFrame([(k, *v) for k, v in newest.items()], schema).coalesce(1))
+    first = versions.current(spark, path)
+    for n in range(9):
+        delivery = [(k * 991 + n, v, f"delivery {n}") for k in range(5) for v in (4 + n, 4)] + [(30_000 + n, 1, None)]
+        for k, v, text in delivery:
+            if v > newest.get(k, (0,))[0]:
+                newest[k] = (v, text)
+            elif v == newest.get(k, (0,))[0]:
+                newest[k] = min(newest[k], (v, text), key=str)
+        delivery = [(k, *newest[k]) if newest[k][0] == v else (k, v, text) for k, v, text in delivery]
+        merge_latest(spark, path, spark.createDataFrame(delivery, schema).coalesce(1))
+    parts = versions.live(spark, path)
+    assert parts[0].folder == first and len(parts) < 6
+    assert {r.review_id: (r.ingested_at, r.review) for r in read_latest(spark, path).collect()} == newest
+
+
+def test_two_results_of_one_job_stay_readable(spark, sf0001):
+    from sentimill.jobs import exports, features, ingest, models
+
+    jobs = [upserts.corpus_upsert, upserts.incremental_featurize, models.score_new_reviews, models.partitioned_feature_write,
+            features.minmax_scale, exports.export_training_csv, ingest.ingest_csv_deliveries]
+    for job in jobs:
+        first, second = job(spark, sf0001), job(spark, sf0001)
+        assert first.count() == second.count() > 0, job.__name__
