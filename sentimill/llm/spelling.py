@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,17 @@ def count_words(docs: DataFrame, text_col: str, pattern: str, min_length: int) -
     find = re.compile(pattern)
 
     def sums(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        words = [w for w in counts if len(w) >= min_length]
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([counts[w] for w in words], pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                found = (m[0] for m in find.finditer(lower_ascii(text.as_py() or "")))
-                while words := list(islice(found, COUNT_AT_ONCE)):
-                    counts.update(w for w in words if len(w) >= min_length)
+                text = lower_ascii(text.as_py() or "")
+                found = map(itemgetter(0), find.finditer(text))
+                for _ in range(0, len(text), COUNT_AT_ONCE):
+                    counts.update(islice(found, COUNT_AT_ONCE))
                     if len(counts) >= COUNT_AT_ONCE:
                         yield sums(counts)
                         counts.clear()
@@ -109,11 +112,12 @@ def _matrix(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return text.view(np.uint32).reshape(len(words), -1), np.char.str_len(text)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The length of the common prefix of each row of ``a`` with each of ``b``."""
+def _common(a: np.ndarray, b: np.ndarray, known: int) -> np.ndarray:
+    """The length of the common prefix of each row of ``a`` with each of ``b``, of
+    which the first ``known`` code points need no look."""
     same = np.ones((len(a), len(b)), dtype=bool)
-    length = np.zeros(same.shape, dtype=np.int32)
-    for k in range(min(a.shape[1], b.shape[1])):
+    length = np.full(same.shape, known, dtype=np.int32)
+    for k in range(known, min(a.shape[1], b.shape[1])):
         same &= a[:, k, None] == b[None, :, k]
         if not same.any():
             break
@@ -124,16 +128,21 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Block:
     """Up to ``TILE`` neighbouring rows, ready to be compared with others."""
 
-    def __init__(self, words: list[str], group: np.ndarray, size: np.ndarray, below: np.ndarray) -> None:
+    def __init__(self, rows: pa.Table, group: np.ndarray) -> None:
+        words = rows["word"].to_pylist()
         self.forward, self.length = _matrix(words)
         self.backward, _ = _matrix([w[::-1] for w in words])
-        self.group, self.longer, self.below = group, self.length > size, below
+        self.group, self.below = group, rows["below"].to_numpy()
+        self.longer = self.length > rows["size"].to_numpy()
+        # What rows of one group share at least.
+        self.head, self.tail = pc.min(rows["head"]).as_py(), pc.min(rows["tail"]).as_py()
 
 
 def one_edit_apart(a: Block, b: Block) -> np.ndarray:
     """Which rows of two blocks are in one group and a single edit apart: common
     prefix and suffix together reach the longer length minus one."""
-    prefix, suffix = _common(a.forward, b.forward), _common(a.backward, b.backward)
+    prefix = _common(a.forward, b.forward, min(a.head, b.head))
+    suffix = _common(a.backward, b.backward, min(a.tail, b.tail))
     longer = np.maximum(a.length[:, None], b.length)
     apart = (prefix + suffix >= longer - 1) & (prefix < a.below[:, None]) & (a.group[:, None] == b.group)
     # Two of the longer words meet where they are the shorter ones. A word is not near itself.
@@ -176,12 +185,9 @@ def _tiles(rows: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Compare whole groups block by block. Within a group the frequent words come
     first, so a word's first hit in a tile is the one to keep."""
     words, counts = rows["word"].to_pylist(), rows["n"].to_numpy()
-    size, below = rows["size"].to_numpy(), rows["below"].to_numpy()
-    starts = range(0, len(words), TILE)
 
     def block(at: int) -> Block:
-        to = at + TILE
-        return Block(words[at:to], group[at:to], size[at:to], below[at:to])
+        return Block(rows.slice(at, TILE), group[at : at + TILE])
 
     def report(hits: np.ndarray, own: int, other: int) -> pa.RecordBatch:
         some = np.flatnonzero(hits.any(axis=1))
@@ -192,7 +198,7 @@ def _tiles(rows: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
             ["word", "n_near", "less", "nearest"],
         )
 
-    for at in starts:
+    for at in range(0, len(words), TILE):
         one = block(at)
         yield report(one_edit_apart(one, one), at, at)
         for then in range(at + TILE, len(words), TILE):

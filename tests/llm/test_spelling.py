@@ -21,6 +21,7 @@ def made_up_texts():
         return word if how < 0.8 else cut if how < 0.87 else word[:k] + draw.choice("abcé") + word[k + (how < 0.94) :]
 
     texts = [" ".join(typed(draw.choice(stems[: draw.randint(1, 45)])) for _ in range(60)) for _ in range(60)]
+    texts.append("lantern " * 99 + "lanterns " * 20 + "lanternsy " * 2)  # a form of a form
     return texts + [None, "", "1 2 --", texts[0], texts[0], "ÀÉÎÕÜŠß xÀÉÎÕÜßx", "ÀÉÎÕÜŠß xÀÉÎÕÜßx"]
 
 
@@ -63,7 +64,7 @@ def test_tiles_of_any_size_find_the_same(monkeypatch):
     import pyarrow as pa
 
     words = ["abcd", "abce", "abde", "abcde", "xbcd", "abcdf"]
-    rows = pa.table({"word": words, "n": list(range(60, 0, -10)), "size": [4] * 6, "below": [6] * 6})
+    rows = pa.table({"word": words, "n": list(range(60, 0, -10)), "size": [4] * 6, "below": [6] * 6, "head": [0] * 6, "tail": [0] * 6})
     totals = []
     for tile in (1, 2, 4, 100):
         monkeypatch.setattr(spelling, "TILE", tile)
