@@ -22,8 +22,6 @@ from .tables import stored
 START, END = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END) + r"\n", re.S)
 TRAINED_ROLE = "assistant"
-# Turns up to this depth order the tree; deeper branches follow one another whole.
-SORTED_DEPTH = 64
 OUT_ROWS = 1000
 
 
@@ -69,7 +67,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _chained(turns: DataFrame) -> DataFrame:
-    """Every turn with ``node``, a name of itself and all turns before it.
+    """Every turn with ``node``, a name of itself and all turns before it. The
+    last turn of a conversation also has ``path``, the names of all its turns.
 
     Turns arrive sorted by conversation and are read as a stream, so that a
     very long conversation takes no more memory than a short one.
@@ -83,19 +82,24 @@ def _chained(turns: DataFrame) -> DataFrame:
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
-            conv, depth, node, path, position = object(), 0, b"", b"", 0
+            last, conv, depth, node, path, position = None, object(), 0, b"", bytearray(), 0
             for row in _rows(batches):
-                if row["conv"] != conv:
-                    conv, depth, node, path, position = row["conv"], 0, b"", b"", 0
+                ended = row["conv"] != conv
+                if last is not None:
+                    yield last | {"path": bytes(path)} if ended else last
+                if ended:
+                    conv, depth, node, path, position = row["conv"], 0, b"", bytearray(), 0
                 text, low, high = format_turn(row["role"], row["text"])
                 node = hashlib.blake2b(node + text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                path = path + node[:4] if depth < SORTED_DEPTH else path
+                path += node
                 trained = row["role"] == TRAINED_ROLE
-                yield {
-                    "conv": conv, "depth": depth, "node": node, "path": path, "turn_text": text, "position": position,
+                last = {
+                    "conv": conv, "depth": depth, "node": node, "path": None, "turn_text": text, "position": position,
                     "loss_start": low if trained else 0, "loss_end": high if trained else 0,
                 }
                 depth, position = depth + 1, position + len(text)
+            if last is not None:
+                yield last | {"path": bytes(path)}
 
         yield from _in_batches(rows(), schema)
 
@@ -103,11 +107,24 @@ def _chained(turns: DataFrame) -> DataFrame:
     return stored(ordered.mapInArrow(chain, out.schema), "chat_turns")
 
 
+def _places(chained: DataFrame) -> DataFrame:
+    """``node, owner``: the first of the conversations that pass through a node, in an
+    order in which those that share turns are neighbours.
+
+    Sorted by their paths, the conversations through any node follow one another. So
+    nodes sorted by owner and depth come depth first, however deep they branch."""
+    paths = chained.filter("path IS NOT NULL").repartitionByRange("path", "conv").sortWithinPartitions("path", "conv")
+    # The ids rise over the sorted partitions.
+    order = stored(paths.select(F.col("conv").alias("_conv"), F.monotonically_increasing_id().alias("place")), "chat_order")
+    through = chained.select("conv", "node").join(order, F.col("conv").eqNullSafe(F.col("_conv")))
+    return through.groupBy("node").agg(F.min(F.struct("place", "conv")).alias("owner"))
+
+
 def _laid_out(nodes: DataFrame) -> DataFrame:
     """``nodes`` in depth-first order with ``start``, the characters before
     each in the whole output. Every task adds up its own stretch of the sorted
     nodes; one row per task then says where each stretch begins."""
-    ordered = nodes.repartitionByRange("path", "owner", "depth").sortWithinPartitions("path", "owner", "depth")
+    ordered = nodes.repartitionByRange("place", "depth").sortWithinPartitions("place", "depth")
     out = nodes.sparkSession.createDataFrame([], nodes.schema).select("*", F.lit(0).alias("_part"), F.lit(0).cast("long").alias("_local"))
     schema = out.toArrow().schema
 
@@ -151,8 +168,9 @@ def pack_conversations(
     )
     chained = _chained(turns)
     # Equal nodes agree in all these columns, so any row will do; sums are partial, however common a first turn is.
-    same = ["path", "depth", "turn_text", "position", "loss_start", "loss_end"]
-    nodes = chained.groupBy("node").agg(F.min("conv").alias("owner"), *(F.first(c).alias(c) for c in same))
+    same = ["depth", "turn_text", "position", "loss_start", "loss_end"]
+    nodes = chained.groupBy("node").agg(*(F.first(c).alias(c) for c in same)).join(_places(chained), "node")
+    nodes = nodes.select("node", *same, "owner.place", F.col("owner.conv").alias("owner"))
     laid_out = stored(_laid_out(nodes), "chat_nodes")
     places = laid_out.select("node", "owner", "start", F.length("turn_text").alias("size"))
     way = stored(chained.select("conv", "depth", "node").join(places, "node"), "chat_paths")

@@ -218,3 +218,20 @@ def test_chat_tree(spark):
         assert (read[c].n_turns, read[c].loss_chars) == (len(said), len(trained))
         assert read[c].turns_sha256 == hashlib.sha256(every.encode()).hexdigest()
         assert read[c].loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
+
+
+def test_chats_that_part_late_come_depth_first(spark):
+    """Invented chats that leave the first one after 1, 70, 70 and 90 turns."""
+    chats = {3: "a" * 100, 0: "a" * 70 + "b" * 9, 5: "a" * 90 + "c" * 5, 1: "a" * 70 + "b" * 4 + "d", None: "a" + "e" * 80, 2: "a" * 100}
+    rows = [(c, t, "user", say) for c, said in chats.items() for t, say in enumerate(said)]
+    packed, way = chat.pack_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    order = {start: k for k, (start,) in enumerate(packed.select("start").orderBy("start").collect())}
+    below = collections.defaultdict(set)  # all turns that follow a turn in some chat
+    paths = collections.defaultdict(list)
+    for r in way.orderBy("depth").collect():
+        paths[r.conv].append(order[r.start])
+    for path in paths.values():
+        for k, node in enumerate(path):
+            below[node].update(path[k:])
+    assert len(order) == 100 + 9 + 5 + 1 + 80
+    assert all(nodes == set(range(node, node + len(nodes))) for node, nodes in below.items())
