@@ -24,12 +24,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     strings are judged on the input, and none crosses documents.
 
     Suffixes are ranked by prefix doubling: positions start with the name of a
-    short prefix. In each round Spark sorts them by the pair of their rank and the name of
-    the stretch that follows, as long as all before, and the place in that order is the new rank.
-    A suffix leaves as soon as its rank is unique. Only suffixes at anchors take part
-    (see ``repeats``): at least one lies near the start of every string, so none is
-    missed. Where equal ranks reach the last offset, the strings around the anchor
-    are compared start by start.
+    prefix of half the shared length. Those that share theirs are sorted by the pair of
+    that name and the name of the stretch that follows, and their place in that order is
+    the new rank. A suffix leaves as soon as its rank is unique. Only suffixes at
+    anchors take part (see ``repeats``): at least one lies near the start of every
+    string, so none is missed. Where ranks stay equal, the strings around the anchor are
+    compared start by start.
 
     Null counts as empty. Rows that repeat both id and text count as separate
     documents, so all their strings are repeats; each gets its row. Other
@@ -39,14 +39,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     how = Windows(byte_units, min_bytes, reach, gram=min(16, min_bytes - reach + 1))
     # Whatever window an anchor belongs to, it holds this many bytes from there on.
     shared = min_bytes - reach + 1
-    offsets = [0, shared // 4, shared // 2, shared]
+    half = shared // 2
     texts = keyed_texts(docs, id_col, text_col)
-    suffixes = anchored_runs(texts, how, [(a, b - a) for a, b in zip(offsets, offsets[1:])], "suffixes")
-    ranks = stored(repeated(suffixes.withColumnRenamed("key0", "rank"), ["rank"]), "suffix_ranks", replaces=suffixes)
-    for following in ("key1", "key2"):
-        keep = [c for c in ranks.columns if c not in ("rank", following)]
-        pairs = sorted_names(ranks, ["rank", following], keep, "suffix_pairs").withColumnRenamed("name", "rank")
-        ranks = stored(repeated(pairs, ["rank"]), "suffix_ranks", replaces=ranks)
+    suffixes = anchored_runs(texts, how, [(0, half), (half, shared - half)], "suffixes")
+    ranks = stored(repeated(suffixes, ["key0"]), "suffix_ranks", replaces=suffixes)
+    keep = [c for c in ranks.columns if c not in ("key0", "key1")]
+    pairs = sorted_names(ranks, ["key0", "key1"], keep, "suffix_pairs").withColumnRenamed("name", "rank")
+    ranks = stored(repeated(pairs, ["rank"]), "suffix_ranks", replaces=ranks)
     again = repeated_windows(texts, ranks, ["rank"], how, "suffix")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
