@@ -26,7 +26,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Suffixes are ranked by prefix doubling: positions start with the name of a
     prefix of half the shared length. Those that share theirs are sorted by the pair of
     that name and the name of the stretch that follows, and their place in that order is
-    the new rank. A suffix leaves as soon as its rank is unique. Only suffixes at
+    the new rank. A suffix leaves once its rank is unique. Only suffixes at
     anchors take part (see ``repeats``): at least one lies near the start of every
     string, so none is missed. Where ranks stay equal, the strings around the anchor are
     compared start by start.
@@ -45,7 +45,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ranks = stored(repeated(suffixes, ["key0"]), "suffix_ranks", replaces=suffixes)
     keep = [c for c in ranks.columns if c not in ("key0", "key1")]
     pairs = sorted_names(ranks, ["key0", "key1"], keep, "suffix_pairs").withColumnRenamed("name", "rank")
-    ranks = stored(repeated(pairs, ["rank"]), "suffix_ranks", replaces=ranks)
+    # Those with a rank of their own leave in the next step, which groups by it anyway.
+    ranks = stored(pairs, "suffix_ranks", replaces=ranks)
     again = repeated_windows(texts, ranks, ["rank"], how, "suffix")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
