@@ -36,7 +36,8 @@ KEY = ("review_id", "ingested_at")
 _BUILT: dict = {}
 
 
-def _once(spark: SparkSession, key: tuple, build):
+def once(spark: SparkSession, key: tuple, build):
+    """What ``build`` returns, built on the first call with ``key`` in this application."""
     k = (spark.sparkContext.applicationId, *key)
     if k not in _BUILT:
         _BUILT[k] = build()
@@ -58,7 +59,7 @@ def featurized(spark: SparkSession, data_dir: str, sets: tuple[str, ...] = FEATU
     def build():
         out = work_dir(spark, "corpus-" + "+".join(sets), data_dir, unique=True)
         return featurize(spark, tables.reviews(spark, data_dir), out, sets)
-    return _once(spark, ("featurize", data_dir, state, sets), build)
+    return once(spark, ("featurize", data_dir, state, sets), build)
 
 
 def hashed_training(spark: SparkSession, data_dir: str) -> ev.TrainOutcome:
@@ -71,7 +72,7 @@ def hashed_training(spark: SparkSession, data_dir: str) -> ev.TrainOutcome:
         feats = spark.read.parquet(f.set_paths["hashed_tf"])
         return ev.train_evaluate(spark, feats, "hashed_tf", ev.logistic_regression(), models,
                                  f.featurizer_paths["hashed_tf"], f.labels)
-    return _once(spark, ("train", data_dir, state), build)
+    return once(spark, ("train", data_dir, state), build)
 
 
 def _hashed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def explain_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unpenalised fit (at most 100 iterations) on the train rows."""
     train = _hashed_rows(spark, data_dir).where(split.side("review_id") == "train").select("label", "features")
-    return ev.coefficient_table(spark, ev.fit_once(train))
+    return ev.coefficient_table(spark, ev.fitonce(train))
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +239,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> tuple[str, str
         target = work_dir(spark, "compare_feature_sets", data_dir, unique=True)
         table.write.parquet(target)
         return target, models
-    return _once(spark, ("compare", data_dir, state), build)
+    return once(spark, ("compare", data_dir, state), build)
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.functions.text import standard_tokens
-from sentimill.jobs.sqltext import KEPT_TOKENS_CTE, bucket_sql
+from sentimill.jobs.sqltext import KEPT_TOKENS_CTE, bucket_sql, tokens_sql
 from sentimill.operators import terms as ops
 from sentimill.operators.corpus import kept_rows
 from sentimill.sources import tables
@@ -130,3 +130,34 @@ SELECT tot.film_id, tot.tokens, CAST(coalesce(kn.known, 0) AS BIGINT) AS known,
        CASE WHEN tot.tokens > 0 THEN (tot.tokens - coalesce(kn.known, 0)) * 100.0::DOUBLE / tot.tokens END AS oov_pct
 FROM tot LEFT JOIN kn ON tot.film_id IS NOT DISTINCT FROM kn.film_id
 """
+
+
+def incoming_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the words of arriving reviews stray from the corpus."""
+    incoming = tables.incoming_reviews(spark, data_dir).select("review_id", "received_at", "review").where(F.col("review").isNotNull())
+    tokens = tables.spread(incoming).select("review_id", "received_at", standard_tokens("review").alias("tokens"))
+    return ops.monthly_drift(kept_tokenized(spark, data_dir), tokens.dropDuplicates(["review_id"]))
+
+
+INCOMING_DRIFT_SQL = f"""
+WITH {KEPT_TOKENS_CTE},
+arrived AS (
+  SELECT review_id, CAST(date_trunc('month', received_at) AS DATE) AS month, {tokens_sql('review')} AS tokens
+  FROM incoming_reviews WHERE review IS NOT NULL QUALIFY row_number() OVER (PARTITION BY review_id) = 1),
+c AS (SELECT unnest(tokens) AS t FROM kept),
+a AS (SELECT month, unnest(tokens) AS t FROM arrived),
+vocab AS (SELECT t FROM c UNION SELECT t FROM a),
+b AS ({bucket_sql('vocab')}),
+cb AS (SELECT bucket, count(*)::DOUBLE / sum(count(*)) OVER () AS share FROM c JOIN b USING (t) GROUP BY bucket),
+ab AS (SELECT month, bucket, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY month) AS share FROM a JOIN b USING (t) GROUP BY month, bucket),
+grid AS (SELECT month, bucket FROM (SELECT DISTINCT month FROM ab), range(250) r(bucket)),
+apart AS (
+  SELECT month, sum(abs(coalesce(ab.share, 0) - coalesce(cb.share, 0))) / 2 AS divergence
+  FROM grid LEFT JOIN ab USING (month, bucket) LEFT JOIN cb USING (bucket) GROUP BY month),
+known AS (SELECT DISTINCT t, true AS seen FROM c),
+n AS (SELECT month, count(*) AS tokens, count(*) FILTER (WHERE seen IS NULL) AS unseen FROM a LEFT JOIN known USING (t) GROUP BY month),
+m AS (SELECT month, count(*) AS reviews FROM arrived GROUP BY month)
+SELECT month, reviews, coalesce(tokens, 0) AS tokens, unseen * 100.0::DOUBLE / tokens AS unseen_pct,
+       CASE WHEN EXISTS (SELECT 1 FROM known) THEN divergence END AS divergence
+FROM m LEFT JOIN n USING (month) LEFT JOIN apart USING (month)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions.vectors import token_bucket
-from sentimill.operators.corpus import CLASSES
+from sentimill.operators.corpus import CLASSES, utc_date
 from sentimill.sources.tables import broadcast_if_bounded
 
 
@@ -117,3 +117,41 @@ def top_terms(tokenized: DataFrame, k: int = 20, tokens_col: str = "tokens") ->
     top = occ.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(k)
     w = Window.orderBy(F.col("occurrences").desc(), F.col("token").asc())
     return top.select(F.row_number().over(w).alias("rank"), "token", "occurrences")
+
+
+def monthly_drift(corpus: DataFrame, arriving: DataFrame, received_col: str = "received_at", tokens_col: str = "tokens",
+                  num_features: int = 250) -> DataFrame:
+    """How far the words of each UTC month's arriving reviews stray from the corpus:
+    ``month, reviews, tokens, unseen_pct, divergence``.
+
+    ``unseen_pct`` is the percentage of token occurrences whose token the corpus never has.
+    ``divergence`` is half the sum, over the hash buckets, of the difference between a
+    bucket's shares of the month's and of the corpus's occurrences: 0 for equal shares, 1 if no
+    bucket is in both. Both are null without tokens to compare.
+
+    ``arriving`` has one row per review. Occurrences are counted per month and token first, so the join
+    sees vocabularies and not texts."""
+    arriving = arriving.withColumn("month", F.trunc(utc_date(received_col), "month"))
+    reviews = arriving.groupBy("month").agg(F.count(F.lit(1)).alias("reviews"))
+    known = token_occurrences(corpus, tokens_col)
+    shares = token_bucket(known, "token", "bucket", num_features).groupBy("bucket").agg(F.sum("occurrences").alias("in_corpus"))
+    total = known.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("corpus_tokens"))
+
+    occurrences = token_occurrences(arriving, tokens_col, ("month",)).join(known.select("token", F.lit(True).alias("seen")), "token", "left")
+    per_bucket = token_bucket(occurrences, "token", "bucket", num_features).groupBy("month", "bucket").agg(
+        F.sum("occurrences").alias("n"), F.sum(F.when(F.col("seen").isNull(), F.col("occurrences")).otherwise(0)).alias("unseen")
+    )
+    # One row per bucket and one row: sizes that do not depend on the data.
+    rows = per_bucket.join(broadcast_if_bounded(shares, num_features), "bucket", "left").fillna(0, subset=["in_corpus"])
+    rows = rows.withColumn("tokens", F.sum("n").over(Window.partitionBy("month"))).join(F.broadcast(total))
+    apart = F.abs(F.col("n") / F.col("tokens") - F.try_divide("in_corpus", "corpus_tokens"))
+    months = rows.groupBy("month").agg(
+        F.sum("n").alias("tokens"), F.sum("unseen").alias("unseen"), F.sum(apart).alias("apart"),
+        # What the corpus has in buckets that the month lacks, from whole numbers.
+        F.try_divide(F.first("corpus_tokens") - F.sum("in_corpus"), F.first("corpus_tokens")).alias("missing"),
+    )
+    return reviews.join(months, "month", "left").select(
+        "month", "reviews", F.coalesce("tokens", F.lit(0)).alias("tokens"),
+        (F.col("unseen") * 100.0 / F.col("tokens")).alias("unseen_pct"),
+        F.when(F.col("apart").isNotNull(), F.least((F.col("apart") + F.col("missing")) / 2, F.lit(1.0))).alias("divergence"),
+    )

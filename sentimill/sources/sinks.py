@@ -16,6 +16,18 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(versions.publish(spark, path, lambda folder: df.write.parquet(folder)))
 
 
+def publish_split(df: DataFrame, path: str, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
+    """Store the rows without a ``reason`` as a training table and the others as a
+    quarantine table, in one pass and as one version of ``path``. Returns both tables as
+    read back."""
+    spark = df.sparkSession
+    split = df.withColumn("quarantined", F.col(reason).isNotNull())
+    folder = versions.publish(spark, path, split.write.partitionBy("quarantined").parquet)
+    # With the schema given, a table without rows can be read too.
+    stored = spark.read.schema(split.schema).parquet(folder)
+    return stored.where(~F.col("quarantined")).drop("quarantined", reason), stored.where("quarantined").drop("quarantined")
+
+
 def write_partitioned(df: DataFrame, path: str, by: str = "label") -> None:
     """Write ``df`` as Parquet into the new folder ``path``, with one folder per
     value of ``by``.
