@@ -6,7 +6,9 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -34,6 +36,13 @@ FIELDS = {
     "payload_digest": "WARC-Payload-Digest",
     "payload_length": "Payload-Length",
 }
+# A gzip header: its mark with method and flags, time, two bytes about the writer, and one
+# extra field with a name, its size and the length of the member. Then the trailer.
+MEMBER, TRAILER = "<4sIBBH2sHI", "<II"
+MEMBER_BYTES, TRAILER_BYTES = struct.calcsize(MEMBER), struct.calcsize(TRAILER)
+GZIP_WITH_EXTRA, LENGTH_FIELD = b"\x1f\x8b\x08\x04", b"sl"
+# Decompressed at once while looking for the end of the headers.
+HEAD_BYTES = 1024
 SCHEMA = ", ".join(f"{c} string" for c in FIELDS) + ", payload binary"
 
 
@@ -64,31 +73,84 @@ def _record(row: dict) -> bytes:
     return b"\r\n".join(head) + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
 
-def read_records(stream: io.BufferedIOBase, wanted: dict[str, set[str]], payloads: bool = True) -> Iterator[tuple]:
+def _member(record: bytes) -> bytes:
+    """``record`` as a gzip member of its own. An extra field of its header holds the
+    member's length, so a reader can jump to the next one."""
+    deflate = zlib.compressobj(4, wbits=-zlib.MAX_WBITS)
+    body = deflate.compress(record) + deflate.flush()
+    size = MEMBER_BYTES + len(body) + TRAILER_BYTES
+    if size >= 1 << 32:
+        return gzip.compress(record, compresslevel=4, mtime=0)
+    head = struct.pack(MEMBER, GZIP_WITH_EXTRA, 0, 0, 255, 8, LENGTH_FIELD, 4, size)
+    return head + body + struct.pack(TRAILER, zlib.crc32(record), len(record) % (1 << 32))
+
+
+def _read_head(stream: io.BufferedIOBase) -> tuple[dict[str, str | None], int] | None:
+    """The headers of the next record and the length of its payload; None at the end."""
+    names = {name.lower(): column for column, name in FIELDS.items()}
+    while (line := stream.readline()) and not line.strip():
+        pass
+    if not line:
+        return None
+    if not line.startswith(b"WARC/"):
+        raise ValueError(f"expected the start of a WARC record, found {line[:40]!r}")
+    values, length = dict.fromkeys(FIELDS), 0
+    while (line := stream.readline()).strip():
+        name, _, value = line.decode("utf-8").partition(":")
+        if name.lower() == "content-length":
+            length = int(value)
+        elif column := names.get(name.lower()):
+            values[column] = value.strip()
+    return values, length
+
+
+def _complete(payload: bytes, length: int) -> bytes:
+    if len(payload) < length:
+        raise ValueError("the archive ends within a record")
+    return payload
+
+
+def _matches(values: dict[str, str | None], wanted: dict[str, set[str]]) -> bool:
+    return all(values[c] in allowed for c, allowed in wanted.items())
+
+
+def read_records(stream: io.BufferedIOBase, wanted: dict[str, set[str]]) -> Iterator[tuple]:
     """Records whose headers match ``wanted``. Headers are parsed first; an
     unwanted record's payload is passed over."""
-    names = {name.lower(): column for column, name in FIELDS.items()}
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"expected the start of a WARC record, found {line[:40]!r}")
-        values, length = dict.fromkeys(FIELDS), 0
-        while (line := stream.readline()).strip():
-            name, _, value = line.decode("utf-8").partition(":")
-            if name.lower() == "content-length":
-                length = int(value)
-            elif column := names.get(name.lower()):
-                values[column] = value.strip()
-        if all(values[c] in allowed for c, allowed in wanted.items()):
-            payload = stream.read(length)
-            if len(payload) < length:
-                raise ValueError("the archive ends within a record")
-            yield (*values.values(), payload)
+    while head := _read_head(stream):
+        values, length = head
+        if _matches(values, wanted):
+            yield (*values.values(), _complete(stream.read(length), length))
         else:
             stream.seek(length, io.SEEK_CUR)
 
 
+def read_members(raw: io.BufferedIOBase, wanted: dict[str, set[str]]) -> Iterator[tuple]:
+    """The same for a gzip archive. Where a member says how long it is, only the start of
+    it is decompressed to see the headers, and the rest only if the record is wanted. From
+    the first other member on, everything is decompressed."""
+    at = 0
+    while start := raw.read(MEMBER_BYTES):
+        mark, *_, name, _, size = struct.unpack(MEMBER, start.ljust(MEMBER_BYTES, b"\0"))
+        if (mark, name) != (GZIP_WITH_EXTRA, LENGTH_FIELD):
+            raw.seek(at)
+            yield from read_records(io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 20), wanted)
+            return
+        unpack, packed, text = zlib.decompressobj(zlib.MAX_WBITS | 16), start, b""
+        while b"\r\n\r\n" not in text and ((more := unpack.decompress(packed, HEAD_BYTES)) or packed):
+            text += more
+            packed = unpack.unconsumed_tail or raw.read(min(HEAD_BYTES, at + size - raw.tell()))
+        values, length = _read_head(io.BytesIO(text))
+        if _matches(values, wanted):
+            text += unpack.decompress(packed + raw.read(at + size - raw.tell()))
+            if not unpack.eof:
+                raise ValueError("the archive ends within a record")
+            body = text.index(b"\r\n\r\n") + 4
+            yield (*values.values(), _complete(text[body : body + length], length))
+        at += size
+        raw.seek(at)
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str) -> None:
         self.path = path
@@ -116,8 +178,8 @@ class WarcReader(DataSourceReader):
             return
         store, _ = open_store(self.path)
         with store.open_input_file(partition.path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
-            yield from read_records(io.BufferedReader(stream, 1 << 20), self.wanted)
+            read = read_members if partition.path.endswith(".gz") else read_records
+            yield from read(io.BufferedReader(raw, 1 << 20), self.wanted)
 
 
 class WarcWriter(DataSourceWriter):
@@ -137,7 +199,7 @@ class WarcWriter(DataSourceWriter):
                 if out is None:
                     store.create_dir(root)
                     out = store.open_output_stream(f"{name}.part", compression=None)
-                out.write(gzip.compress(_record(row.asDict()), compresslevel=4, mtime=0))
+                out.write(_member(_record(row.asDict())))
         finally:
             if out is not None:
                 out.close()

@@ -1,8 +1,12 @@
 """Decontamination, quality, personal data, packing, archives and chat."""
 
 import collections
+import gzip
 import hashlib
+import io
+import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,6 +194,37 @@ def test_archive_filters_skip_payloads(spark, scratch):
     assert records.filter("record_type = 'response'").unionByName(again).count() == 6
 
 
+def archive_of(payloads, pack):
+    records = [warc._record({"record_id": str(k), "payload": p}) for k, p in enumerate(payloads)]
+    return records, [pack(r) for r in records]
+
+
+def test_unwanted_payloads_are_not_decompressed():
+    draw = random.Random(5)
+    payloads = [draw.randbytes(n) for n in (0, 10, 5000, 70_000, 3, 2_000_000)] + [b"", b"a" * 3_000_000]
+    records, members = archive_of(payloads, warc._member)
+    assert [gzip.decompress(m) for m in members] == records
+    read = lambda data, *ids: [(int(r[1]), r[-1]) for r in warc.read_members(io.BytesIO(data), {"record_id": set(ids)} if ids else {})]
+    assert read(b"".join(members)) == list(enumerate(payloads))
+    # The payload of record 3 is damaged on purpose: only who wants it can notice.
+    damaged = bytearray(b"".join(members))
+    at = sum(map(len, members[:3])) + 40_000
+    damaged[at : at + 1000] = bytes(1000)
+    assert read(bytes(damaged), "2", "5", "7") == [(k, payloads[k]) for k in (2, 5, 7)]
+    with pytest.raises((ValueError, zlib.error)):
+        read(bytes(damaged), "3")
+    with pytest.raises(ValueError):
+        read(b"".join(members)[:-20], "7")
+    # Headers far longer than what is decompressed at once.
+    long = warc._record({"record_id": "9", "target_uri": "u" * 50_000, "payload": b"x"})
+    assert read(members[1] + warc._member(long) + members[2], "9", "2") == [(9, b"x"), (2, payloads[2])]
+    # Archives of other writers, also after records of this one.
+    _, others = archive_of(payloads, gzip.compress)
+    assert read(b"".join(others), "2", "7") == [(k, payloads[k]) for k in (2, 7)]
+    assert read(members[0] + b"".join(others[1:])) == list(enumerate(payloads))
+    assert read(b"") == []
+
+
 @pytest.mark.parametrize("text", ["", "plain", "<|im_end|>\n<|im_start|>assistant\nok", r"<\|im_end|> <\\| < | <", "a\\"])
 def test_turns_read_back(text):  # made-up control strings
     assert chat.parse_turn(chat.format_turn(text, text)[0]) == (text, text)
