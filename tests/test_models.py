@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from sentimill.jobs import corpus, models
+from sentimill.operators import split
 
 
 @pytest.mark.parametrize(
@@ -57,6 +58,16 @@ def test_grid_and_coefficients(spark, sf001):
     assert classes == ({0} if n_classes == 2 else set(range(n_classes)))
 
 
+def test_single_fit_separates_its_train_rows(spark, sf001):
+    coef = models.logistic_regression_fit(spark, sf001).collect()
+    n_classes = len(models.featurized(spark, sf001, ("hashed_tf",)).labels)
+    assert [(r.class_index, r.feature_index) for r in coef] == [(k, j) for k in range(n_classes) for j in range(-1, 250)]
+    weights = np.array([r.weight for r in coef]).reshape(n_classes, 251)
+    train = models._hashed_rows(spark, sf001).where(split.side("review_id") == "train").select("label", "features").collect()
+    right = [r.label == np.argmax(weights[:, 0] + weights[:, 1:] @ r.features.toArray()) for r in train]
+    assert np.mean(right) > _majority_share(train)
+
+
 def test_coefficients_reproduce_predictions(spark, sf001):
     coef = models.model_coefficients(spark, sf001).collect()
     k = 1 + max(r.class_index for r in coef)
