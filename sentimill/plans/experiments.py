@@ -20,7 +20,6 @@ from sentimill.operators import split
 from sentimill.operators.corpus import kept_rows, utc_date
 from sentimill.operators.metrics import accuracy
 from sentimill.operators.terms import token_occurrences
-from sentimill.operators.upsert import latest_per_key
 from sentimill.plans import evaluate as ev
 from sentimill.plans.featurize import featurize, label_decoder, text_stages
 from sentimill.sources.sinks import serve_model
@@ -113,13 +112,23 @@ class Contender:
 
 def train_contenders(reviews: DataFrame, as_of: datetime, out: str) -> tuple[Contender, Contender]:
     """Train on the corpus as it stood at ``as_of`` ('live') and as it is now
-    ('candidate'), and score both on the held-out reviews of today. ``out`` is a new folder."""
+    ('candidate'), and score both on the held-out reviews of today. ``out`` is a new folder.
+
+    The latest versions of both times are found in one pass and stored, so each text is
+    shuffled once, however often it is read afterwards."""
     spark = reviews.sparkSession
     texts = reviews.select("review_id", "ingested_at", "review", "sentiment")
-    now = latest_per_key(texts)
+    early, row = F.col("ingested_at") < F.lit(as_of), F.struct(*texts.columns)
+    texts.groupBy("review_id").agg(
+        F.max_by(row, F.when(early, F.col("ingested_at"))).alias("before"),
+        F.max_by(row, F.when(~early, F.col("ingested_at"))).alias("since"),
+    ).drop("review_id").write.parquet(f"{out}/latest")
+    latest = spark.read.parquet(f"{out}/latest")
+    then = latest.where(F.col("before").isNotNull()).select("before.*")
+    now = latest.select(F.coalesce("since", "before").alias("row")).select("row.*")
     test = kept_rows(now).where(split.side("review_id") == "test")
     results = []
-    for name, corpus in (("live", latest_per_key(texts.where(F.col("ingested_at") < F.lit(as_of)))), ("candidate", now)):
+    for name, corpus in (("live", then), ("candidate", now)):
         train = corpus.where(split.side("review_id") == "train")
         n_train, n_classes = kept_rows(train).agg(F.count(F.lit(1)), F.count_distinct("sentiment")).first()
         if n_classes < 2:

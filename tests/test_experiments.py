@@ -15,6 +15,7 @@ from sentimill.operators import split
 from sentimill.operators.corpus import kept_rows
 from sentimill.operators.upsert import latest_per_key
 from sentimill.plans import evaluate as ev
+from sentimill.plans import experiments as trials
 from sentimill.plans.evaluate import score_text
 from sentimill.plans.featurize import text_stages
 from sentimill.plans.run import read_corpus
@@ -170,3 +171,19 @@ def test_film_sentiment(spark, sf001):
         assert r.predicted_positive + r.predicted_negative <= scored.get(r.film_id, 0)
         positive, negative = r.labelled_positive + r.predicted_positive, r.labelled_negative + r.predicted_negative
         assert r.positive_share == (positive / (positive + negative) if positive + negative else None)
+
+
+def test_contenders_shuffle_each_text_once(spark, scratch):
+    day = lambda d: datetime(2026, 6, d, tzinfo=timezone.utc)
+    # made-up reviews in several versions
+    texts = [(k, day(d), f"{word} film {d}", c) for k in range(40) for d, word, c in ((1, "good", "positive"), (20, "bad", "negative"))]
+    texts += [(k, day(1), "dull film", "negative") for k in range(40, 80)] + [(k, day(20), None, "positive") for k in range(80, 90)]
+    reviews = spark.createDataFrame(texts, "review_id long, ingested_at timestamp, review string, sentiment string")
+    live, candidate = trials.train_contenders(reviews, day(10), f"{scratch}/out")
+    assert live.n_test == candidate.n_test and live.n_train == candidate.n_train
+    assert candidate.n_train + candidate.n_test == 80
+    # Only negative reviews are left today, so there is nothing to tell apart.
+    assert live.model_path and candidate.model_path is None
+    latest = spark.read.parquet(f"{scratch}/out/latest")
+    assert latest.count() == 90
+    assert latest.where("before IS NOT NULL AND since IS NOT NULL").count() == 40
