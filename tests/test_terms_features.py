@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from sentimill.jobs import features, terms
+from sentimill.operators import features as fx
 
 CASES = [
     (terms.word_vocabulary, terms.WORD_VOCABULARY_SQL),
@@ -151,3 +152,15 @@ def test_word_vectors_cover_vocabulary(spark, sf0001):
     vecs = features.fit_word_vectors(spark, sf0001).collect()
     assert {r.word for r in vecs} == vocab
     assert all(len(r.vector) == 250 for r in vecs)
+
+
+def test_word_vector_tasks_grow_in_number_with_the_corpus(spark, monkeypatch):
+    asked = []
+    plain = fx.Word2VecSettings.estimator
+    monkeypatch.setattr(fx.Word2VecSettings, "estimator", lambda self, *cols: asked.append(self.num_partitions) or plain(self, *cols))
+    monkeypatch.setattr(fx, "TOKENS_PER_TASK", 100)
+    tokenized = spark.createDataFrame([(["good", "film"],)] * 150, "tokens array<string>")
+    for least in (1, 5):
+        model = fx.fit_word_vectors(tokenized, "tokens", fx.Word2VecSettings(vector_size=4, num_partitions=least))
+        assert {r.word for r in fx.word_vector_table(model).collect()} == {"good", "film"}
+    assert asked == [3, 5]
