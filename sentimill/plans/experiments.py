@@ -231,7 +231,7 @@ def tune_features(tokens: DataFrame, out: str, widths: Sequence[int] = (250, 100
     def search(width: int):
         part = ev.training_layout(hashed(width), n_train).persist()
         try:
-            return ev.tune(part, ev.ClassifierSpec(spec.name, lr, grid, lr.regParam))
+            return ev.tune(part, ev.ClassifierSpec(spec.name, lr, grid, lr.regParam), parallelism=ev.fits_at_once(spark, n_train, 3))
         finally:
             part.unpersist()
 
@@ -240,7 +240,7 @@ def tune_features(tokens: DataFrame, out: str, widths: Sequence[int] = (250, 100
         return accuracy(predicted, "sentiment", "predicted_sentiment").first().accuracy_pct
 
     n_train, widths = train.count(), sorted(widths)
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+    with ThreadPoolExecutor(max_workers=ev.fits_at_once(spark, n_train, concurrency)) as pool:
         searches = dict(zip(widths, pool.map(search, widths)))
     f1 = {(w, g[lr.regParam]): float(m) for w in widths for g, m in zip(grid, searches[w].avgMetrics)}
     best = max(f1, key=lambda setting: (f1[setting], -setting[0], -setting[1]))
