@@ -55,16 +55,14 @@ def add_rows(matrix: np.ndarray, at: np.ndarray, changes: np.ndarray, force: np.
     ``force`` is the learning rate times the pairs behind a change. Where a place gets more
     than ``MOST_FORCE``, its changes shrink to that: they do not know of each other, and
     the vector of a very frequent word would overshoot further with each step."""
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    repeats = np.diff(np.append(first, len(at)))
-    nth = np.arange(len(at)) - np.repeat(first, repeats)
-    share = (MOST_FORCE / np.maximum(np.add.reduceat(force[order], first), MOST_FORCE)).astype(np.float32)
-    changes = changes * np.repeat(share, repeats)[np.argsort(order)][:, None]
-    for n in range(nth.max() + 1):
-        now = nth == n
-        matrix[at[now]] += changes[order[now]]
+    places, which, repeats = np.unique(at, return_inverse=True, return_counts=True)
+    share = (MOST_FORCE / np.maximum(np.bincount(which, force), MOST_FORCE)).astype(np.float32)
+    alone = repeats[which] == 1
+    matrix[at[alone]] += changes[alone] * share[which[alone], None]
+    # A few frequent words get all other changes, which one small product adds up.
+    shared = np.flatnonzero(repeats > 1)
+    adds = (shared[:, None] == which[~alone]) * share[shared, None]
+    matrix[places[shared]] += adds @ changes[~alone]
 
 
 def learn(words: np.ndarray, sentences: np.ndarray, counts: np.ndarray, vectors: np.ndarray, window: int, rate: float, passes: int, seed: int) -> None:

@@ -51,6 +51,16 @@ def test_repeated_places_add_up():
     assert matrix.tolist() == [[2, 3], [0, 0], [10, 13]]
 
 
+def test_places_with_too_much_force_get_less_of_each_change():
+    random = np.random.default_rng(7)
+    at, changes, force = random.integers(0, 40, 60), random.random((60, 8), dtype=np.float32), random.random(60)
+    matrix, expected = np.ones((50, 8), dtype=np.float32), np.ones((50, 8))
+    wv.add_rows(matrix, at, changes, force)
+    for place, change in zip(at, changes):
+        expected[place] += change / max(1, force[at == place].sum())
+    assert np.abs(matrix - expected).max() < 1e-5
+
+
 def test_a_word_that_fills_half_the_text_stays_finite():
     random = np.random.default_rng(5)
     words = np.where(random.random(50_000) < 0.5, 0, random.integers(0, 200, 50_000))
